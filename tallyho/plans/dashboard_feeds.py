@@ -118,7 +118,8 @@ def sales_lines_incremental_merge(spark: SparkSession, root: str,
     changed_orders = header.where(F.col("modified_ts") > cut)
     changes = dashboards.sales_product_lines(changed_orders, t.order_detail, t.product)
     for _ in range(2):
-        merge_by_key(spark, target, changes, "order_id", staging)
+        merge_by_key(spark, target, changes, "order_id", staging,
+                     changed_keys=changed_orders.select("order_id"))
     return spark.read.parquet(target).select(*dashboards.LINE_COLUMNS)
 
 

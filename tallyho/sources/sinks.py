@@ -41,28 +41,39 @@ def publish_extracts(spark: SparkSession, extracts: dict[str, DataFrame], folder
     return spark.createDataFrame(counts, "extract string, row_count bigint")
 
 
-def key_bucket(key, buckets: int):
-    """Stable bucket of a key column, used to partition a keyed extract."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+def key_bucket(keys, buckets: int):
+    """Stable bucket of one or more key columns, used to partition a keyed table."""
+    cols = [F.col(k) if isinstance(k, str) else k for k in (keys if isinstance(keys, (list, tuple)) else [keys])]
+    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
 
 
-def merge_by_key(spark: SparkSession, target: str, changes: DataFrame, key: str,
-                 staging: str, buckets: int = 64) -> None:
-    """Replace every row of ``target`` whose ``key`` appears in ``changes`` by the
-    rows of ``changes`` for that key; keys not yet present are inserted.
+def _key_list(key) -> list[str]:
+    return list(key) if isinstance(key, (list, tuple)) else [key]
+
+
+def merge_by_key(spark: SparkSession, target: str, changes: DataFrame, key,
+                 staging: str, buckets: int = 16, changed_keys: DataFrame | None = None) -> None:
+    """Replace every row of ``target`` whose key (one column or several) appears
+    in ``changes`` (or in ``changed_keys``) by the rows of ``changes`` for that
+    key; keys not yet present are inserted.
 
     ``target`` is a Parquet table partitioned by ``_bucket`` (a hash of the
-    key).  Only buckets touched by ``changes`` are rewritten: their merged
+    key).  Only buckets touched by the change set are rewritten: their merged
     content is staged first (so the job never overwrites a folder it reads),
     then swapped in with dynamic partition overwrite.  Rerunning with the same
-    changes gives the same table, so an interrupted merge can simply be run again.
+    changes gives the same table, so an interrupted merge can simply be run
+    again.  Key equality is NULL-safe.
     """
-    changed = changes.withColumn("_bucket", key_bucket(F.col(key), buckets))
-    keys = changed.select(key, "_bucket").distinct()
-    touched = keys.select("_bucket").distinct()
+    keys = _key_list(key)
+    source_keys = changed_keys if changed_keys is not None else changes.select(*keys)
+    touched_keys = source_keys.select(*keys).distinct().withColumn("_bucket", key_bucket(keys, buckets))
+    touched = touched_keys.select("_bucket").distinct()
     current = spark.read.parquet(target)
+    cond = [current[k].eqNullSafe(touched_keys[k]) for k in keys] + [
+        current["_bucket"] == touched_keys["_bucket"]]
     kept = (current.join(F.broadcast(touched), "_bucket", "left_semi")
-            .join(keys, [key, "_bucket"], "left_anti"))
+            .join(touched_keys, cond, "left_anti"))
+    changed = changes.withColumn("_bucket", key_bucket(keys, buckets))
     merged = kept.unionByName(changed.select(*current.columns))
     merged.write.mode("overwrite").partitionBy("_bucket").parquet(staging)
     staged = spark.read.parquet(staging)
@@ -74,7 +85,7 @@ def merge_by_key(spark: SparkSession, target: str, changes: DataFrame, key: str,
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
-def write_keyed_extract(df: DataFrame, path: str, key: str, buckets: int = 64) -> None:
-    """Write a fresh keyed extract partitioned by the hash bucket of ``key``."""
-    (df.withColumn("_bucket", key_bucket(F.col(key), buckets))
+def write_keyed_extract(df: DataFrame, path: str, key, buckets: int = 16) -> None:
+    """Write a fresh keyed table partitioned by the hash bucket of its key."""
+    (df.withColumn("_bucket", key_bucket(_key_list(key), buckets))
      .write.mode("overwrite").partitionBy("_bucket").parquet(path))

@@ -23,6 +23,26 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def read_table_stream(spark: SparkSession, root: str, name: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a domain table as a file stream with its declared schema.
+
+    A table stored as a folder is streamed as that folder; a table stored as a
+    single file is streamed from its parent folder with a file-name filter.
+    New files arriving later are picked up by the running stream.
+    """
+    path = table_path(root, name)
+    reader = spark.readStream.schema(schema_of(name))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and not fs.getFileStatus(hpath).isDirectory():
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    return reader.parquet(path)
+
+
 def read_csv(spark: SparkSession, path: str, schema=None, header: bool = True) -> DataFrame:
     """Read a CSV file with a header row.
 
