@@ -7,6 +7,9 @@ dominates the run time.  Here each partition computes its k x k matrices with
 NumPy inside ``mapInPandas`` (Arrow batches, no per-row Python) and emits one
 row; the partial rows are then summed.  The number of partial rows is the
 number of partitions, so the combine step is bounded regardless of data size.
+
+The per-partition functions use only NumPy and pandas, so Python workers do
+not need this package installed.
 """
 
 from __future__ import annotations
@@ -17,10 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _as_matrix(pdf: pd.DataFrame, cols: list[str]) -> np.ndarray:
-    return pdf[cols].astype("float64").to_numpy()
-
-
 def pairwise_moments(df: DataFrame, cols: list[str]) -> dict[str, np.ndarray]:
     """Pairwise-complete sums for every ordered pair (a, b) of ``cols``.
 
@@ -40,7 +39,7 @@ def pairwise_moments(df: DataFrame, cols: list[str]) -> dict[str, np.ndarray]:
         sxy = np.zeros((k, k))
         shift = None
         for pdf in batches:
-            x = _as_matrix(pdf, names)
+            x = pdf[names].astype("float64").to_numpy()
             present = ~np.isnan(x)
             if shift is None:
                 shift = np.array([x[present[:, j], j][0] if present[:, j].any() else 0.0
