@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyho.functions.columns import elapsed_days
+from tallyho.functions.joins import bounded_broadcast
 from tallyho.functions.ranking import exact_quantiles
 
 WINDOW_START = dt.datetime(2010, 12, 1, 0, 0, 0)
@@ -181,24 +182,30 @@ def boundaries_long(boundaries: DataFrame, metrics: DataFrame) -> DataFrame:
     return both.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
-def quarantine(lines: DataFrame, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
+def quarantine(lines: DataFrame, start=WINDOW_START, end=WINDOW_END,
+               broadcast_rows: int = 1_000_000) -> DataFrame:
     """Every line with a ``reason`` column: NULL for lines RFM counts, else the
     first reason that excludes it.
 
-    The group monetary check needs each line's group total; it is joined back
-    from a one-row-per-group aggregate.  Adaptive skew-join handling splits a
-    group holding a large share of lines.
+    Lines failing a row-level rule (window, quantity, customer) get their
+    reason without any join.  Only the remaining lines are matched against the
+    groups whose total spend is not positive; that set is usually small, so it
+    is broadcast when a size check allows, and otherwise joined by shuffle
+    (where adaptive skew-join handling splits a hot customer).  Lines with a
+    NULL customer never enter a join, so they cannot pile up in one task.
     """
     qualifies = in_window(lines, start, end) & (F.col("quantity") > 0) & F.col("customer_id").isNotNull()
-    spend = (lines.where(qualifies)
-             .groupBy("customer_id", "country")
-             .agg(F.sum(F.col("quantity") * F.col("unit_price")).alias("_group_monetary")))
-    flagged = lines.join(spend, ["customer_id", "country"], "left")
-    reason = (F.when(~in_window(lines, start, end), "out_of_range")
-              .when(F.col("quantity") <= 0, "non_positive_quantity")
-              .when(F.col("customer_id").isNull(), "missing_customer")
-              .when(F.col("_group_monetary") <= 0, "non_positive_monetary"))
-    return flagged.select(*lines.columns, reason.alias("reason"))
+    row_reason = (F.when(~in_window(lines, start, end), "out_of_range")
+                  .when(F.col("quantity") <= 0, "non_positive_quantity")
+                  .when(F.col("customer_id").isNull(), "missing_customer"))
+    excluded = lines.where(~qualifies | qualifies.isNull()).select(*lines.columns, row_reason.alias("reason"))
+    kept = lines.where(qualifies)
+    bad_groups = (kept.groupBy("customer_id", "country")
+                  .agg(F.sum(F.col("quantity") * F.col("unit_price")).alias("_spend"))
+                  .where(F.col("_spend") <= 0)
+                  .select("customer_id", "country", F.lit("non_positive_monetary").alias("reason")))
+    judged = kept.join(bounded_broadcast(bad_groups, broadcast_rows), ["customer_id", "country"], "left")
+    return excluded.unionByName(judged.select(*lines.columns, "reason"))
 
 
 def order_customer_metrics(orders: DataFrame) -> DataFrame:
