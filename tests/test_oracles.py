@@ -12,7 +12,7 @@ from tallyho.sources.schemas import SCHEMAS
 from frames import normalise
 
 MODULES = ["customer_reports", "regional_sales", "dashboard_feeds", "retail_rfm",
-           "cohort_profile", "risk_model", "live_feeds"]
+           "cohort_profile", "risk_model", "live_feeds", "relational"]
 
 
 def _cases():
