@@ -124,3 +124,29 @@ def product_sales_monthly(orders: DataFrame, details: DataFrame, products: DataF
     return grouped.select("order_month", "product_id", "category", "orders", "units",
                           "net_revenue", "cost",
                           (F.col("net_revenue") - F.col("cost")).cast("decimal(38,2)").alias("profit"))
+
+
+def category_margin_monthly(orders: DataFrame, details: DataFrame, products: DataFrame) -> DataFrame:
+    """Units, net revenue, cost, profit and margin per product category and month.
+
+    Lines are priced at narrowed decimal precision (exact), the product side
+    is a size-checked broadcast, and the few categories aggregate map-side.
+    """
+    lines = (details.select("order_id", "product_id", "order_qty",
+                            F.col("unit_price").cast("decimal(19,4)").alias("unit_price"),
+                            (F.lit(1) - F.col("unit_price_discount")).cast("decimal(6,4)").alias("keep"))
+             .join(_products(products, "category", "standard_cost"), "product_id", "inner"))
+    header = orders.select("order_id", month_end("order_ts").alias("order_month"))
+    priced = lines.join(header, "order_id", "inner").select(
+        "order_month", "category", "order_qty",
+        (F.col("order_qty").cast("decimal(10,0)") * F.col("unit_price") * F.col("keep")).alias("net"),
+        (F.col("order_qty").cast("decimal(10,0)") * F.col("standard_cost")).alias("line_cost"))
+    grouped = priced.groupBy("order_month", "category").agg(
+        F.sum("order_qty").cast("bigint").alias("units"),
+        round_half_up(F.sum("net"), 2).cast("decimal(38,2)").alias("net_revenue"),
+        round_half_up(F.sum("line_cost"), 2).cast("decimal(38,2)").alias("cost"))
+    profit = (F.col("net_revenue") - F.col("cost")).cast("decimal(38,2)")
+    return grouped.select("order_month", "category", "units", "net_revenue", "cost",
+                          profit.alias("profit"),
+                          F.try_divide(profit.cast("double"), F.col("net_revenue").cast("double"))
+                          .alias("margin"))

@@ -152,3 +152,31 @@ def salesperson_monthly_sales(orders: DataFrame, employees: DataFrame) -> DataFr
     return joined.select("order_month", "sales_person_id", "job_title", "current_flag",
                          "number_orders", "number_customers", "total_with_tax",
                          F.rank().over(w).cast("int").alias("month_rank"))
+
+
+def customer_retention(orders: DataFrame, territories: DataFrame) -> DataFrame:
+    """Per territory and year: customers who ordered, how many of them ordered
+    again in the same territory the next year, and that share.
+
+    Orders are first reduced to distinct (territory, customer, year) rows, so
+    the year-over-year self-join is one-to-one and cannot be skewed by a
+    customer with many orders.  The latest year is left out because its next
+    year is not observed yet.
+    """
+    active = orders.select("territory_id", "customer_id",
+                           F.year("order_ts").alias("order_year")).distinct()
+    following = active.select("territory_id", "customer_id",
+                              (F.col("order_year") - 1).alias("order_year"),
+                              F.lit(1).alias("returned"))
+    last_year = F.broadcast(active.agg(F.max("order_year").alias("last_year")))
+    joined = (active.join(following, ["territory_id", "customer_id", "order_year"], "left")
+              .crossJoin(last_year).where(F.col("order_year") < F.col("last_year")))
+    per_territory = joined.groupBy("territory_id", "order_year").agg(
+        F.count(F.lit(1)).alias("customers"), F.count("returned").alias("retained"))
+    terr = bounded_broadcast(territories.select("territory_id", "country_code",
+                                                F.col("name").alias("region")),
+                             TERRITORY_BROADCAST_ROWS)
+    return per_territory.join(terr, "territory_id", "inner").select(
+        "country_code", "region", F.col("order_year").cast("int").alias("order_year"),
+        "customers", "retained",
+        (F.col("retained") / F.col("customers")).cast("double").alias("retention"))

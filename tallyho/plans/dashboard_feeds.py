@@ -62,6 +62,12 @@ def product_sales_monthly(spark: SparkSession, root: str) -> DataFrame:
     return dashboards.product_sales_monthly(t.order_header, t.order_detail, t.product)
 
 
+def product_category_margin(spark: SparkSession, root: str) -> DataFrame:
+    """Units, net revenue, cost, profit and margin per product category and month."""
+    t = Tables(spark, root)
+    return dashboards.category_margin_monthly(t.order_header, t.order_detail, t.product)
+
+
 def _snapshot(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return workforce.employee_snapshot(t.employee, t.department_history, t.pay_history)
@@ -265,3 +271,19 @@ SELECT shift_type, gender, CAST(count(*) AS BIGINT) AS headcount,
        avg(CAST(rate AS DOUBLE)) AS mean_rate
 FROM ({EMPLOYEE_SNAPSHOT_SQL}) s GROUP BY 1, 2
 """
+
+PRODUCT_CATEGORY_MARGIN_SQL = """
+WITH m AS (
+  SELECT last_day(CAST(h.order_ts AS DATE)) AS order_month, p.category,
+         CAST(sum(d.order_qty) AS BIGINT) AS units,
+         CAST(round(sum(d.order_qty * d.unit_price * (1 - d.unit_price_discount)), 2) AS DECIMAL(38,2))
+           AS net_revenue,
+         CAST(round(sum(d.order_qty * p.standard_cost), 2) AS DECIMAL(38,2)) AS cost
+  FROM order_detail d JOIN order_header h ON h.order_id = d.order_id
+  JOIN product p ON p.product_id = d.product_id
+  GROUP BY 1, 2
+)
+SELECT order_month, category, units, net_revenue, cost, net_revenue - cost AS profit,
+       CAST(net_revenue - cost AS DOUBLE) / nullif(CAST(net_revenue AS DOUBLE), 0) AS margin
+FROM m
+"""

@@ -72,6 +72,12 @@ def salesperson_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     return sales.salesperson_monthly_sales(t.order_header, t.employee)
 
 
+def territory_customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of a territory's customers of one year who order there again the next year."""
+    t = Tables(spark, root)
+    return sales.customer_retention(t.order_header, t.territory)
+
+
 MONTHLY_SALES_SQL = """
 SELECT last_day(CAST(o.order_ts AS DATE)) AS order_month,
        t.country_code, t.name AS region,
@@ -157,3 +163,17 @@ SELECT m.*, CAST(rank() OVER (PARTITION BY order_month ORDER BY total_with_tax D
   AS month_rank
 FROM m
 """
+
+TERRITORY_CUSTOMER_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT territory_id, customer_id, year(order_ts) AS order_year FROM order_header),
+r AS (
+  SELECT a.territory_id, a.order_year, count(*) AS customers, count(b.customer_id) AS retained
+  FROM a LEFT JOIN a b ON b.territory_id = a.territory_id AND b.customer_id = a.customer_id
+                       AND b.order_year = a.order_year + 1
+  WHERE a.order_year < (SELECT max(order_year) FROM a)
+  GROUP BY 1, 2
+)
+SELECT t.country_code, t.name AS region, CAST(r.order_year AS INTEGER) AS order_year,
+       r.customers, r.retained, r.retained / r.customers AS retention
+FROM r JOIN territory t ON t.territory_id = r.territory_id
+"""
