@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tallyho.functions.columns import col_of
 
 DEFAULT_BUCKETS = 64
-MAX_GROUPS = 10_000
+MAX_GROUPS = 256
 
 
 def _bucket_tree(value: Column, splits: list, base: int = 0) -> Column:
@@ -39,12 +39,19 @@ def _bucket_tree(value: Column, splits: list, base: int = 0) -> Column:
         _bucket_tree(value, splits[mid + 1:], base + mid + 1))
 
 
-def _bucket_count(df: DataFrame) -> int:
+# Upper bound on split literals across all groups: the bucket expression is a
+# tree of comparisons against them, and it must stay small enough for code
+# generation however many shuffle partitions a cluster uses.
+MAX_SPLIT_LITERALS = 2048
+
+
+def _bucket_count(df: DataFrame, groups: int = 1) -> int:
+    """Buckets per group: the shuffle parallelism, within the literal budget."""
     try:
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     except Exception:
         n = DEFAULT_BUCKETS
-    return max(8, min(n, 4096))
+    return max(4, min(n, MAX_SPLIT_LITERALS // max(1, groups)))
 
 
 def cumulative_sums(df: DataFrame, order_col: str, weights: list[str],
@@ -57,14 +64,18 @@ def cumulative_sums(df: DataFrame, order_col: str, weights: list[str],
     per distinct order value, which also removes skew from repeated values.
     """
     groups = list(group_cols)
-    b = buckets or _bucket_count(df)
-    probs = [i / b for i in range(1, b)]
     value = F.col(order_col)
+    if groups:
+        n_groups = df.select(*groups).distinct().limit(MAX_GROUPS + 1).count()
+        if n_groups > MAX_GROUPS:
+            raise ValueError(f"too many groups for bucketed ranking: more than {MAX_GROUPS}")
+    else:
+        n_groups = 1
+    b = buckets or _bucket_count(df, n_groups)
+    probs = [i / b for i in range(1, b)]
 
     split_frame = (df.groupBy(*groups) if groups else df.groupBy())
     split_rows = split_frame.agg(F.percentile_approx(value, probs, accuracy).alias("_splits")).collect()
-    if len(split_rows) > MAX_GROUPS:
-        raise ValueError(f"too many groups for bucketed ranking: {len(split_rows)}")
 
     if groups:
         bucket = None
