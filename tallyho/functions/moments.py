@@ -25,8 +25,8 @@ def pairwise_moments(df: DataFrame, cols: list[str]) -> dict[str, np.ndarray]:
 
     Returns k x k matrices: ``n`` (rows where both are present), ``sx`` and
     ``sxx`` (sums of a and a^2 over those rows), and ``sxy``.  NaN counts as
-    missing.  Values are shifted by a per-column reference (the first present
-    value of the first batch of each partition) to limit cancellation.
+    missing.  Values are shifted by a per-column offset (the first present value of
+    the first batch of each partition) to limit cancellation.
     """
     k = len(cols)
     data = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
