@@ -95,15 +95,16 @@ def quartile_boundaries(metrics: DataFrame, exact: bool = True, accuracy: int =
     most n / accuracy); the maximum is always exact.
     """
     if exact:
-        frames = []
-        for m in METRICS:
-            q = exact_quantiles(metrics, m, disc=QUARTILES)
-            frames.append(q.select(*[F.col(k).alias(f"{m}_{k}") for k in QUARTILES]))
+        # All three metrics in one grouped pass: unpivot to a common exact type
+        # (every boundary is an actual metric value, so casting back is exact).
+        types = dict(metrics.select(*METRICS).dtypes)
+        long = metrics.select(*[F.col(m).cast("decimal(38,4)").alias(m) for m in METRICS]).unpivot(
+            [], list(METRICS), "metric", "value")
+        q = exact_quantiles(long, "value", disc=QUARTILES, group_cols=("metric",))
+        picked = q.agg(*[F.max(F.when(F.col("metric") == m, F.col(k))).cast(types[m]).alias(f"{m}_{k}")
+                         for m in METRICS for k in QUARTILES])
         maxes = metrics.agg(*[F.max(m).alias(f"{m}_max") for m in METRICS])
-        out = maxes
-        for f in frames:
-            out = out.crossJoin(f)
-        return out
+        return maxes.crossJoin(picked)
     aggs = []
     for m in METRICS:
         arr = F.percentile_approx(m, list(QUARTILES.values()), accuracy)
@@ -221,3 +222,29 @@ def order_customer_metrics(orders: DataFrame) -> DataFrame:
         elapsed_days(F.col("last_ts"), F.col("newest_ts")).cast("bigint").alias("recency"),
         F.col("frequency").cast("bigint").alias("frequency"),
         F.col("monetary").cast("decimal(29,4)").alias("monetary"))
+
+
+def window_segments(lines: DataFrame, start, end) -> DataFrame:
+    """Exact-boundary RFM segments over lines with ``start <= invoice_ts < end``,
+    recency measured to ``end``."""
+    kept = lines.where((F.col("invoice_ts") >= _ts(start)) & (F.col("invoice_ts") < _ts(end))
+                       & (F.col("quantity") > 0) & F.col("customer_id").isNotNull())
+    metrics = group_metrics(kept, end).where(F.col("monetary") > 0).checkpoint(eager=True)
+    scores = rfm_scores(metrics, quartile_boundaries(metrics, exact=True))
+    return rfm_segments(scores).select("customer_id", "country", "rfm_segment")
+
+
+ABSENT = "Not Active"
+
+
+def segment_transitions(lines: DataFrame, start, split, end) -> DataFrame:
+    """Customers per (from_segment, to_segment) between two consecutive windows
+    [start, split) and [split, end).  A customer and country missing from a
+    window counts as 'Not Active' there.  Both sides have one row per
+    (customer_id, country), so the full outer join is one-to-one."""
+    before = window_segments(lines, start, split).withColumnRenamed("rfm_segment", "from_segment")
+    after = window_segments(lines, split, end).withColumnRenamed("rfm_segment", "to_segment")
+    joined = before.join(after, ["customer_id", "country"], "full_outer")
+    return (joined.select(F.coalesce("from_segment", F.lit(ABSENT)).alias("from_segment"),
+                          F.coalesce("to_segment", F.lit(ABSENT)).alias("to_segment"))
+            .groupBy("from_segment", "to_segment").agg(F.count(F.lit(1)).alias("customers")))

@@ -8,6 +8,8 @@ re-aggregating every invoice line, and the lineage is cut.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,6 +94,19 @@ def order_customer_rfm(spark: SparkSession, root: str) -> DataFrame:
         "fm_score", "rfm_segment")
 
 
+TRANSITION_SPLIT = dt.datetime(2011, 6, 1, 0, 0, 0)
+
+
+def rfm_segment_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Customers moving between RFM segments from the first half of the analysis
+    window to the second, per (from, to) segment pair; 'Not Active' where a
+    customer has no counted purchase in a half."""
+    shared_dir(spark)
+    lines = Tables(spark, root).invoice_line
+    end = rfm.WINDOW_END + dt.timedelta(microseconds=1)
+    return rfm.segment_transitions(lines, rfm.WINDOW_START, TRANSITION_SPLIT, end)
+
+
 RFM_METRICS_SQL = """
 SELECT customer_id, country,
        CAST(floor(epoch(TIMESTAMP '2011-12-02 00:00:00' - max(invoice_ts)) / 86400) AS BIGINT) AS recency,
@@ -208,3 +223,44 @@ f AS (SELECT s.*, CAST(floor((f_score + m_score + 1) / 2) AS INTEGER) AS fm_scor
 SELECT customer_id, recency, frequency, monetary, r_score, f_score, m_score, fm_score,
 """ + _SEGMENT_CASE_SQL + """ AS rfm_segment FROM f
 """
+
+
+def _window_segments_sql(start: str, end: str) -> str:
+    """Exact-boundary segments for start <= invoice_ts < end, recency to end."""
+    return f"""
+WITH m AS (
+  SELECT customer_id, country,
+         CAST(floor(epoch(TIMESTAMP '{end}' - max(invoice_ts)) / 86400) AS BIGINT) AS recency,
+         CAST(count(DISTINCT invoice_no) AS BIGINT) AS frequency,
+         sum(quantity * unit_price) AS monetary
+  FROM invoice_line
+  WHERE quantity > 0 AND customer_id IS NOT NULL
+    AND invoice_ts >= TIMESTAMP '{start}' AND invoice_ts < TIMESTAMP '{end}'
+  GROUP BY customer_id, country HAVING sum(quantity * unit_price) > 0
+),
+b AS (
+  SELECT quantile_disc(recency, [0.25, 0.5, 0.75]) AS r, quantile_disc(frequency, [0.25, 0.5, 0.75]) AS f,
+         quantile_disc(monetary, [0.25, 0.5, 0.75]) AS mo FROM m
+),
+s AS (
+  SELECT m.customer_id, m.country,
+    5 - CASE WHEN recency <= b.r[1] THEN 1 WHEN recency <= b.r[2] THEN 2
+             WHEN recency <= b.r[3] THEN 3 ELSE 4 END AS r_score,
+    CAST(floor((CASE WHEN frequency <= b.f[1] THEN 1 WHEN frequency <= b.f[2] THEN 2
+                     WHEN frequency <= b.f[3] THEN 3 ELSE 4 END
+              + CASE WHEN monetary <= b.mo[1] THEN 1 WHEN monetary <= b.mo[2] THEN 2
+                     WHEN monetary <= b.mo[3] THEN 3 ELSE 4 END + 1) / 2) AS INTEGER) AS fm_score
+  FROM m CROSS JOIN b
+)
+SELECT customer_id, country, {_SEGMENT_CASE_SQL} AS rfm_segment FROM s
+"""
+
+
+RFM_SEGMENT_TRANSITIONS_SQL = f"""
+WITH a AS ({_window_segments_sql('2010-12-01 00:00:00', '2011-06-01 00:00:00')}),
+z AS ({_window_segments_sql('2011-06-01 00:00:00', '2011-12-02 00:00:00.000001')})
+SELECT coalesce(a.rfm_segment, 'Not Active') AS from_segment,
+       coalesce(z.rfm_segment, 'Not Active') AS to_segment, count(*) AS customers
+FROM a FULL OUTER JOIN z ON a.customer_id = z.customer_id AND a.country = z.country
+GROUP BY 1, 2
+"""
