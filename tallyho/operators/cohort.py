@@ -87,16 +87,22 @@ def one_hot(df: DataFrame, col: str, id_col: str = "patient_id", max_levels: int
     return df.select(id_col, *ind)
 
 
+HASH_DIGITS = 15
+
+
 def train_test_split(df: DataFrame, id_col: str = "patient_id", test_size: float = 0.2,
-                     seed: int = 0, resolution: int = 1_000_000) -> DataFrame:
+                     seed: int = 0) -> DataFrame:
     """Add ``split`` ('train' or 'test') from a seeded hash of the id.
 
-    A row's side depends only on its id and the seed, so reruns, row order and
-    partitioning never move it, and no shuffle or sort is needed.
+    The row is test when the first 15 hex digits of md5("<seed>:<id>"), read
+    as a fraction of 16^15, fall below ``test_size``.  A row's side depends
+    only on its id and the seed, so reruns, row order and partitioning never
+    move it, and no shuffle or sort is needed.
     """
-    h = F.pmod(F.xxhash64(F.lit(int(seed)), F.col(id_col)), F.lit(resolution))
-    return df.withColumn("split", F.when(h < F.lit(int(round(test_size * resolution))), "test")
-                         .otherwise("train"))
+    digest = F.md5(F.concat(F.lit(f"{int(seed)}:"), F.col(id_col).cast("string")))
+    h = F.conv(F.substring(digest, 1, HASH_DIGITS), 16, 10).cast("decimal(20,0)")
+    cut = F.lit(int(round(test_size * 16 ** HASH_DIGITS))).cast("decimal(20,0)")
+    return df.withColumn("split", F.when(h < cut, "test").otherwise("train"))
 
 
 @dataclass(frozen=True)

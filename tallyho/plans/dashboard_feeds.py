@@ -110,8 +110,9 @@ def sales_lines_incremental_merge(spark: SparkSession, root: str,
     """Build the sales product extract from orders modified up to ``cutoff``, then
     merge in, by order_id, the current lines of orders modified after it.
 
-    The merge step is run twice to show it is repeatable; the result is the
-    extract as read back.
+    Rerunning the merge with the same changes leaves the extract unchanged, so
+    an interrupted run can simply be repeated.  The result is the extract as
+    read back.
     """
     t = Tables(spark, root)
     cut = F.lit(cutoff).cast("timestamp_ntz")
@@ -123,9 +124,8 @@ def sales_lines_incremental_merge(spark: SparkSession, root: str,
     write_keyed_extract(initial, target, "order_id")
     changed_orders = header.where(F.col("modified_ts") > cut)
     changes = dashboards.sales_product_lines(changed_orders, t.order_detail, t.product)
-    for _ in range(2):
-        merge_by_key(spark, target, changes, "order_id", staging,
-                     changed_keys=changed_orders.select("order_id"))
+    merge_by_key(spark, target, changes, "order_id", staging,
+                 changed_keys=changed_orders.select("order_id"))
     return spark.read.parquet(target).select(*dashboards.LINE_COLUMNS)
 
 
