@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,12 +108,15 @@ def feature_screen(spark: SparkSession, root: str, max_p: float = MAX_P,
         (~((F.col("p") > F.lit(max_p)) & (F.abs(F.col("r")) < F.lit(min_abs_r)))).alias("keep"))
 
 
-def _full_model(spark: SparkSession, root: str) -> logistic.LogisticModel:
-    rows = _model_rows(spark, root)
+def _fit_full(rows: DataFrame) -> logistic.LogisticModel:
     scaler = cohort.fit_scaler(rows, cohort.MODEL_FEATURES)
     return logistic.fit_penalised(rows, cohort.MODEL_FEATURES, cohort.LABEL, scaler)
 
 
+def _full_model(spark: SparkSession, root: str) -> logistic.LogisticModel:
+    return _fit_full(_model_rows(spark, root))
+
+
 def logistic_fit(spark: SparkSession, root: str) -> DataFrame:
     """Penalised model on all complete rows: coefficient, mean and scale per term."""
     return logistic.coefficient_table(spark, _full_model(spark, root))
@@ -131,8 +135,9 @@ def odds_ratios(spark: SparkSession, root: str) -> DataFrame:
 
 def predict_probability(spark: SparkSession, root: str) -> DataFrame:
     """Model probability of ten-year heart disease per complete record."""
-    model = _full_model(spark, root)
-    return _model_rows(spark, root).select("patient_id", model.probability().alias("probability"))
+    rows = _model_rows(spark, root)
+    model = _fit_full(rows)
+    return rows.select("patient_id", model.probability().alias("probability"))
 
 
 def predict_class(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
@@ -184,12 +189,18 @@ def _trained(spark: SparkSession, root: str):
 def risk_model_evaluation(spark: SparkSession, root: str) -> DataFrame:
     """Train on the training split and report test-set quality as (metric, value) rows."""
     _, scored = _trained(spark, root)
-    test = scored.where(F.col("split") == "test")
-    counts = evaluation.confusion_counts(test).first()
-    acc = {r["split"]: r["accuracy"] for r in evaluation.accuracy(scored, by=("split",)).collect()}
-    n = {r["split"]: r["n"] for r in scored.groupBy("split").count().withColumnRenamed("count", "n").collect()}
-    auc = evaluation.roc_auc(test).first()["auc"]
-    report = {r["label"]: r for r in evaluation.classification_report(test).collect()}
+    # Several small aggregations read the scored rows; keep them for the duration.
+    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        test = scored.where(F.col("split") == "test")
+        counts = evaluation.confusion_counts(test).first()
+        per_split = evaluation.accuracy(scored, by=("split",)).collect()
+        acc = {r["split"]: r["accuracy"] for r in per_split}
+        n = {r["split"]: r["n"] for r in per_split}
+        auc = evaluation.roc_auc(test).first()["auc"]
+        report = {r["label"]: r for r in evaluation.classification_report(test).collect()}
+    finally:
+        scored.unpersist()
     tn, fp, fn, tp = counts["tn"], counts["fp"], counts["fn"], counts["tp"]
     n_test = tn + fp + fn + tp
     majority = max(tn + fp, fn + tp) / n_test if n_test else None
