@@ -63,6 +63,11 @@ def merge_by_key(spark: SparkSession, target: str, changes: DataFrame, key,
     then swapped in with dynamic partition overwrite.  Rerunning with the same
     changes gives the same table, so an interrupted merge can simply be run
     again.  Key equality is NULL-safe.
+
+    Dynamic overwrite replaces only buckets that receive rows, so a bucket
+    whose every row is removed (and that gains none) keeps its old content.
+    Both callers here only replace keys with rows or add rows, never empty a
+    bucket.
     """
     keys = _key_list(key)
     source_keys = changed_keys if changed_keys is not None else changes.select(*keys)
