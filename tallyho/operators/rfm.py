@@ -59,9 +59,13 @@ def counted_lines(lines: DataFrame, start=WINDOW_START, end=WINDOW_END) -> DataF
                        & F.col("customer_id").isNotNull())
 
 
-def group_metrics(lines: DataFrame, end=WINDOW_END) -> DataFrame:
+def group_metrics(lines: DataFrame, end=WINDOW_END, recency: str = "elapsed") -> DataFrame:
     """Recency, frequency and monetary per (customer_id, country) of the given lines,
-    before the monetary filter."""
+    before the monetary filter.
+
+    ``recency="elapsed"`` counts whole 24-hour periods to ``end``;
+    ``recency="calendar"`` counts calendar days between the two dates.
+    """
     per_invoice = lines.groupBy("customer_id", "country", "invoice_no").agg(
         F.sum(F.col("quantity") * F.col("unit_price")).alias("amount"),
         F.max("invoice_ts").alias("last_ts"))
@@ -69,21 +73,28 @@ def group_metrics(lines: DataFrame, end=WINDOW_END) -> DataFrame:
         F.count(F.lit(1)).alias("frequency"),
         F.sum("amount").alias("monetary"),
         F.max("last_ts").alias("last_ts"))
+    if recency == "elapsed":
+        days = elapsed_days(F.col("last_ts"), _ts(end))
+    elif recency == "calendar":
+        days = F.datediff(F.to_date(_ts(end)), F.to_date("last_ts"))
+    else:
+        raise ValueError(f"recency must be 'elapsed' or 'calendar', not {recency!r}")
     return per_group.select(
         "customer_id", "country",
-        elapsed_days(F.col("last_ts"), _ts(end)).cast("bigint").alias("recency"),
+        days.cast("bigint").alias("recency"),
         F.col("frequency").cast("bigint").alias("frequency"),
         F.col("monetary").cast("decimal(38,4)").alias("monetary"))
 
 
-def rfm_metrics(lines: DataFrame, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
+def rfm_metrics(lines: DataFrame, start=WINDOW_START, end=WINDOW_END,
+                recency: str = "elapsed") -> DataFrame:
     """One row per (customer_id, country) with positive spend in the window.
 
     Lines with quantity <= 0 are dropped (returns are not netted), repeated
     lines count each time, and recency is whole 24-hour periods from the
     group's last purchase to ``end``.
     """
-    metrics = group_metrics(counted_lines(lines, start, end), end)
+    metrics = group_metrics(counted_lines(lines, start, end), end, recency)
     return metrics.where(F.col("monetary") > 0).select(*METRIC_COLUMNS)
 
 

@@ -7,6 +7,7 @@ views of their names); the test suite runs them on DuckDB and compares.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyho.operators import customers
 from tallyho.sources import Tables
@@ -18,17 +19,23 @@ def _activity(spark: SparkSession, root: str) -> DataFrame:
     return customers.with_activity(profiles, t.order_header)
 
 
-def customer_overview(spark: SparkSession, root: str) -> DataFrame:
-    """Contact, salutation, latest address and lifetime orders and sales per individual customer."""
+def customer_overview(spark: SparkSession, root: str, limit: int | None = None) -> DataFrame:
+    """Contact, salutation, latest address and lifetime orders and sales per individual
+    customer; with ``limit``, only the largest spenders (exact sums, ties by id)."""
     t = Tables(spark, root)
-    return (customers.customer_profiles(t.account, t.address, t.province, t.order_header)
-            .select(*customers.PROFILE_COLUMNS))
-
-
-def customer_activity(spark: SparkSession, root: str) -> DataFrame:
-    """Customer profiles labelled Active or Inactive against the newest order, newest id first."""
-    return (_activity(spark, root).orderBy("customer_id", ascending=False)
-            .select(*customers.ACTIVITY_COLUMNS))
+    profiles = customers.customer_profiles(t.account, t.address, t.province, t.order_header)
+    if limit is not None:
+        profiles = profiles.orderBy(F.desc("total_exact"), "customer_id").limit(limit)
+    return profiles.select(*customers.PROFILE_COLUMNS)
+
+
+def customer_activity(spark: SparkSession, root: str, limit: int | None = None) -> DataFrame:
+    """Customer profiles labelled Active or Inactive against the newest order, newest id
+    first; with ``limit``, only that many rows in that order."""
+    ordered = _activity(spark, root).orderBy("customer_id", ascending=False)
+    if limit is not None:
+        ordered = ordered.limit(limit)
+    return ordered.select(*customers.ACTIVITY_COLUMNS)
 
 
 def lapsed_top_customers(spark: SparkSession, root: str, limit: int = 200) -> DataFrame:
