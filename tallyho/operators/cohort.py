@@ -132,7 +132,3 @@ def fit_scaler(df: DataFrame, features: list[str]) -> Scaler:
     scales = tuple(float(row[f"s{i}"]) if row[f"s{i}"] else 1.0 for i in range(len(features)))
     return Scaler(tuple(features), means, scales)
 
-
-def model_frame(patients: DataFrame) -> DataFrame:
-    """Complete cases with log features: the rows and columns every model uses."""
-    return with_log_features(complete_cases(patients))

@@ -72,11 +72,6 @@ def fresh_work_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, *parts, uuid.uuid4().hex)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be used with the local file system."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through Hadoop's file system API (works for any scheme)."""
     jvm = spark.sparkContext._jvm
@@ -85,5 +80,4 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-__all__ = ["build_session", "shared_dir", "work_path", "fresh_work_path", "local_path",
-           "path_exists"]
+__all__ = ["build_session", "shared_dir", "work_path", "fresh_work_path", "path_exists"]
