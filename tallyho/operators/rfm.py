@@ -22,7 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyho.functions.columns import elapsed_days
+from tallyho.functions.columns import elapsed_days, month_end
 from tallyho.functions.joins import bounded_broadcast
 from tallyho.functions.ranking import exact_quantiles
 
@@ -259,3 +259,25 @@ def segment_transitions(lines: DataFrame, start, split, end) -> DataFrame:
     return (joined.select(F.coalesce("from_segment", F.lit(ABSENT)).alias("from_segment"),
                           F.coalesce("to_segment", F.lit(ABSENT)).alias("to_segment"))
             .groupBy("from_segment", "to_segment").agg(F.count(F.lit(1)).alias("customers")))
+
+
+def purchase_cohorts(lines: DataFrame) -> DataFrame:
+    """Monthly purchase cohorts: for customers whose first purchase fell in
+    ``cohort_month``, how many bought again ``months_since`` months later.
+
+    Purchases are lines with a positive quantity and a known customer.  Lines
+    are first reduced to distinct (customer, month) pairs, so the join with each
+    customer's first month is one row per customer on one side and a handful of
+    months per customer on the other; no customer can skew it.
+    """
+    bought = (lines.where((F.col("quantity") > 0) & F.col("customer_id").isNotNull())
+              .select("customer_id", month_end("invoice_ts").alias("month")).distinct())
+    first = bought.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    active = bought.join(first, "customer_id", "inner").select(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
+    counts = active.groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).alias("customers"))
+    sizes = counts.where(F.col("months_since") == 0).select(
+        "cohort_month", F.col("customers").alias("cohort_size"))
+    return counts.join(sizes, "cohort_month", "inner").select(
+        "cohort_month", "months_since", "customers", "cohort_size",
+        (F.col("customers") / F.col("cohort_size")).alias("retention"))

@@ -94,6 +94,11 @@ def order_customer_rfm(spark: SparkSession, root: str) -> DataFrame:
         "fm_score", "rfm_segment")
 
 
+def purchase_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each month's first-time retail customers who buy again in each later month."""
+    return rfm.purchase_cohorts(Tables(spark, root).invoice_line)
+
+
 TRANSITION_SPLIT = dt.datetime(2011, 6, 1, 0, 0, 0)
 
 
@@ -264,3 +269,20 @@ SELECT coalesce(a.rfm_segment, 'Not Active') AS from_segment,
 FROM a FULL OUTER JOIN z ON a.customer_id = z.customer_id AND a.country = z.country
 GROUP BY 1, 2
 """
+
+
+PURCHASE_COHORT_RETENTION_SQL = """
+WITH b AS (
+  SELECT DISTINCT customer_id, last_day(CAST(invoice_ts AS DATE)) AS month
+  FROM invoice_line WHERE quantity > 0 AND customer_id IS NOT NULL
+),
+f AS (SELECT customer_id, min(month) AS cohort_month FROM b GROUP BY customer_id),
+c AS (
+  SELECT f.cohort_month, CAST(datediff('month', f.cohort_month, b.month) AS INTEGER) AS months_since,
+         count(*) AS customers
+  FROM b JOIN f ON f.customer_id = b.customer_id GROUP BY 1, 2
+)
+SELECT c.cohort_month, c.months_since, c.customers, s.customers AS cohort_size,
+       c.customers / s.customers AS retention
+FROM c JOIN c s ON s.cohort_month = c.cohort_month AND s.months_since = 0
+"""
