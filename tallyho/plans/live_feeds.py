@@ -31,8 +31,9 @@ def rfm_metrics_streaming(spark: SparkSession, root: str) -> DataFrame:
     base = fresh_work_path(spark, "streams", "rfm_metrics")
     lines = read_table_stream(spark, root, "invoice_line", max_files_per_trigger=1)
     feeds.run_feed(feeds.rfm_state_updates(lines), f"{base}/table", f"{base}/checkpoint",
-                   mode="update", keys=["customer_id", "country"])
-    return feeds.rfm_metrics_view(feeds.read_feed(spark, f"{base}/table"))
+                   mode="update")
+    return feeds.rfm_metrics_view(feeds.read_feed(spark, f"{base}/table",
+                                                  keys=["customer_id", "country"]))
 
 
 def invoice_daily_sales_streaming(spark: SparkSession, root: str) -> DataFrame:

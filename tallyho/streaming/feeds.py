@@ -15,12 +15,13 @@ Sinks (``foreachBatch``):
 
 * ``complete`` -- the whole aggregate is rewritten each batch; used when the
   number of groups is bounded (months x territories, days x countries).
-* ``update``   -- only the groups changed in the batch are merged into a
-  key-bucketed table (:func:`tallyho.sources.sinks.merge_by_key`); used for
-  per-customer state whose size grows with the data.
+* ``update``   -- only the groups changed in the batch are written, into a
+  partition named by the batch id (merge-on-read); the current value of a
+  group is its row from the latest batch.  Used for per-customer state whose
+  size grows with the data: a batch costs its changes, not the whole table.
 
-Both sinks are idempotent per batch, so a batch replayed after a failure
-writes the same table.
+Both sinks are idempotent per batch (a replayed batch overwrites the same
+files), so a batch re-run after a failure writes the same table.
 """
 
 from __future__ import annotations
@@ -32,8 +33,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyho.functions.columns import elapsed_days, month_end
 from tallyho.functions.joins import bounded_broadcast
 from tallyho.operators.rfm import WINDOW_END, WINDOW_START, counted_lines
-from tallyho.session import path_exists
-from tallyho.sources.sinks import merge_by_key, write_keyed_extract
 
 TERRITORY_BROADCAST_ROWS = 10_000
 
@@ -126,24 +125,22 @@ def daily_sales_updates(lines: DataFrame) -> DataFrame:
 
 
 def start_feed(updates: DataFrame, table: str, checkpoint: str, mode: str = "complete",
-               keys: list[str] | None = None, available_now: bool = True,
-               query_name: str | None = None) -> StreamingQuery:
+               available_now: bool = True, query_name: str | None = None) -> StreamingQuery:
     """Start maintaining ``table`` from a streaming aggregation.
 
-    ``mode="complete"`` rewrites the table each batch; ``mode="update"`` merges
-    the changed groups by ``keys``.  With ``available_now`` the query processes
-    what is available and stops; otherwise it keeps running.
+    ``mode="complete"`` rewrites the table each batch; ``mode="update"``
+    writes each batch's changed groups to its own partition (read the current
+    state with :func:`read_feed` and the group keys).  With ``available_now``
+    the query processes what is available and stops; otherwise it keeps running.
     """
-    spark = updates.sparkSession
+    if mode not in ("complete", "update"):
+        raise ValueError(f"mode must be 'complete' or 'update', not {mode!r}")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if mode == "complete":
             batch.write.mode("overwrite").parquet(table)
-            return
-        if not path_exists(spark, table):
-            write_keyed_extract(batch, table, keys)
-            return
-        merge_by_key(spark, table, batch, keys, f"{checkpoint}/staging/{batch_id}")
+        else:
+            batch.write.mode("overwrite").parquet(f"{table}/_batch={batch_id}")
 
     writer = (updates.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
               .foreachBatch(write_batch))
@@ -154,12 +151,22 @@ def start_feed(updates: DataFrame, table: str, checkpoint: str, mode: str = "com
     return writer.start()
 
 
-def run_feed(updates: DataFrame, table: str, checkpoint: str, mode: str = "complete",
-             keys: list[str] | None = None) -> None:
+def run_feed(updates: DataFrame, table: str, checkpoint: str, mode: str = "complete") -> None:
     """Process everything available now into ``table`` and return when done."""
-    start_feed(updates, table, checkpoint, mode, keys, available_now=True).awaitTermination()
+    start_feed(updates, table, checkpoint, mode, available_now=True).awaitTermination()
 
 
-def read_feed(spark: SparkSession, table: str, columns: list[str] | None = None) -> DataFrame:
+def read_feed(spark: SparkSession, table: str, columns: list[str] | None = None,
+              keys: list[str] | None = None) -> DataFrame:
+    """The current content of a maintained table.
+
+    For an update-mode table pass its ``keys``: each group's row from the
+    latest batch is taken (one aggregation, combined map-side, so a group
+    updated in many batches is reduced before the shuffle).
+    """
     df = spark.read.parquet(table)
-    return df.select(*(columns or [c for c in df.columns if c != "_bucket"]))
+    if keys:
+        values = [c for c in df.columns if c not in keys and c != "_batch"]
+        latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("_row"))
+        df = latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+    return df.select(*(columns or [c for c in df.columns if c != "_batch"]))

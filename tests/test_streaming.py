@@ -60,20 +60,20 @@ def test_rfm_stream_merges_groups_and_lets_groups_enter_later(spark, scratch):
     first = [line("1", 1, "-5", 1, 1), line("2", 2, "3", 2, 1), line("2", 2, "3", 2, 1)]
     second = [line("3", 1, "10", 1, 3), line("4", 1, "1", 3, 2)]
     table, checkpoint = os.path.join(scratch, "table"), os.path.join(scratch, "ck")
+    keys = ["customer_id", "country"]
 
     def run():
         stream = spark.readStream.schema(schema).parquet(landing + "/*")
-        feeds.run_feed(feeds.rfm_state_updates(stream), table, checkpoint, mode="update",
-                       keys=["customer_id", "country"])
+        feeds.run_feed(feeds.rfm_state_updates(stream), table, checkpoint, mode="update")
 
     _land(spark, first, schema, landing, "part1")
     run()
-    after_first = feeds.rfm_metrics_view(spark.read.parquet(table)).collect()
+    after_first = feeds.rfm_metrics_view(feeds.read_feed(spark, table, keys=keys)).collect()
     assert [r["customer_id"] for r in after_first] == [2]
     _land(spark, second, schema, landing, "part2")
     run()
     run()
-    got = normalise(feeds.rfm_metrics_view(spark.read.parquet(table)).collect())
+    got = normalise(feeds.rfm_metrics_view(feeds.read_feed(spark, table, keys=keys)).collect())
     want = normalise(rfm.rfm_metrics(spark.createDataFrame(first + second, schema)).collect())
     assert got == want and len(got) == 3
 
