@@ -6,6 +6,7 @@ from tallyho.operators import cohort
 from tallyho.sources.schemas import schema_of
 
 
+# Made-up patient records for these tests.
 def _patient(pid, male=1, label=0, education=2, glucose=80):
     return (pid, male, 50, education, 0, 0, 0, 0, 0, 0, 200, 120.0, 80.0, 25.0, 70, glucose, label)
 

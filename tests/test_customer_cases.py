@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyho.operators import customers
 from tallyho.sources.schemas import schema_of
 
+# Made-up accounts, addresses and orders for these tests; no real people.
 ACCOUNTS = [
     # customer_id, account_number, type, territory, store, title, first, middle, last, email, phone, promo, ts
     (1, "AW1", "I", 1, None, "Mr.", "Ann", None, "Achong", "a@x", "1", 0, dt.datetime(2004, 1, 1)),

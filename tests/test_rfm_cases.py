@@ -12,6 +12,7 @@ from tallyho.sources.schemas import schema_of
 T = dt.datetime
 
 
+# Made-up invoice lines for these tests.
 def _line(inv, qty, ts, price, cust, country="United Kingdom"):
     return (inv, "85123A", "heart", qty, ts, Decimal(price), cust, country, ts)
 

@@ -7,6 +7,7 @@ from tallyho.operators import customers, rfm
 from tallyho.sources.schemas import schema_of
 
 
+# Made-up invoice lines and accounts for these tests.
 def _lines(n=3000):
     rows = []
     for i in range(n):
