@@ -36,6 +36,29 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+MB = 1024 * 1024
+
+
+def cluster_settings(input_bytes: int, total_cores: int, target_partition_mb: int = 200) -> dict:
+    """Session settings sized for a job reading ``input_bytes`` on ``total_cores``.
+
+    The initial shuffle parallelism gives every shuffle partition about
+    ``target_partition_mb`` of input (and at least three tasks per core), so
+    partitions stay well inside executor memory; adaptive execution then
+    coalesces small partitions at run time and splits skewed ones.  Scan
+    splits stay at 128 MB.
+    """
+    by_size = -(-int(input_bytes) // (target_partition_mb * MB))
+    partitions = max(3 * int(total_cores), by_size, 1)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * MB),
+        "spark.sql.files.maxPartitionBytes": str(128 * MB),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(256 * MB),
+    }
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
@@ -80,4 +103,5 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-__all__ = ["build_session", "shared_dir", "work_path", "fresh_work_path", "path_exists"]
+__all__ = ["build_session", "cluster_settings", "shared_dir", "work_path", "fresh_work_path",
+           "path_exists"]

@@ -50,3 +50,11 @@ def test_overview_limit_keeps_largest_spenders(spark, sf001):
     assert len(top) == 5
     assert min(r["total_amount"] for r in top) >= sorted(
         (r["total_amount"] for r in everyone), reverse=True)[4]
+
+
+def test_cluster_settings_scale_with_input():
+    from tallyho.session import cluster_settings
+    small = cluster_settings(10 * 1024 ** 2, total_cores=8)
+    big = cluster_settings(100 * 1024 ** 4, total_cores=8000)
+    assert small["spark.sql.shuffle.partitions"] == "24"
+    assert int(big["spark.sql.shuffle.partitions"]) == 524288
