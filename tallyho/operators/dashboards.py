@@ -2,8 +2,11 @@
 
 The order-line fact repeats the header totals on every line (that is what the
 dashboard imports).  The KPI operators never sum that fact directly: lines are
-first reduced to one row per order, joined one-to-one to the header, and only
-then summed, so header totals count once per order.
+first reduced to one row per order (a partial aggregation that shrinks the
+shuffle to about one row per order), joined one-to-one to the header, and
+only then summed, so header totals count once per order.  The per-product
+reports compute money from integer unit sums per distinct price, so exact
+decimal multiplication runs on a few rows per product instead of every line.
 """
 
 from __future__ import annotations
@@ -101,50 +104,65 @@ def sales_kpis(orders: DataFrame, details: DataFrame, products: DataFrame,
         "sub_total", "total_due")
 
 
-def product_sales_monthly(orders: DataFrame, details: DataFrame, products: DataFrame) -> DataFrame:
-    """Units, distinct orders, net revenue, cost and profit per product and month.
+def _priced_quantities(orders: DataFrame, details: DataFrame, products: DataFrame) -> DataFrame:
+    """Units per (order_month, product, unit price, discount) with the product's
+    category and cost: the grain at which money is computed.
 
-    Money is multiplied at narrowed decimal precision so every product stays
-    exact (no scale is dropped), then summed and rounded to cents.
+    Money is exact decimal arithmetic, which Spark runs on arbitrary-precision
+    numbers once precision passes 18 digits -- expensive per line.  Lines are
+    therefore first reduced with integer sums to one row per distinct price
+    and discount of a product in a month (a handful per product), and the
+    multiplications happen only on those rows.  Exact, and the shuffle carries
+    only pre-aggregated rows.
     """
-    lines = (details.select("order_id", "product_id", "order_qty",
-                            F.col("unit_price").cast("decimal(19,4)").alias("unit_price"),
-                            (F.lit(1) - F.col("unit_price_discount")).cast("decimal(6,4)").alias("keep"))
-             .join(_products(products, "category", "standard_cost"), "product_id", "inner"))
     header = orders.select("order_id", month_end("order_ts").alias("order_month"))
-    priced = lines.join(header, "order_id", "inner").select(
-        "order_month", "product_id", "category", "order_id", "order_qty",
-        (F.col("order_qty").cast("decimal(10,0)") * F.col("unit_price") * F.col("keep")).alias("net"),
-        (F.col("order_qty").cast("decimal(10,0)") * F.col("standard_cost")).alias("line_cost"))
-    grouped = priced.groupBy("order_month", "product_id", "category").agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.sum("order_qty").cast("bigint").alias("units"),
+    by_price = (details.select("order_id", "product_id", "order_qty", "unit_price", "unit_price_discount")
+                .join(header, "order_id", "inner")
+                .groupBy("order_month", "product_id", "unit_price", "unit_price_discount")
+                .agg(F.sum("order_qty").alias("units")))
+    units = F.col("units").cast("decimal(20,0)")
+    keep = (F.lit(1) - F.col("unit_price_discount")).cast("decimal(6,4)")
+    return by_price.join(_products(products, "category", "standard_cost"), "product_id", "inner").select(
+        "order_month", "product_id", "category", "units",
+        (units * F.col("unit_price") * keep).alias("net"),
+        (units * F.col("standard_cost")).alias("line_cost"))
+
+
+def _money_totals(priced: DataFrame, keys: list[str]) -> DataFrame:
+    return priced.groupBy(*keys).agg(
+        F.sum("units").cast("bigint").alias("units"),
         round_half_up(F.sum("net"), 2).cast("decimal(38,2)").alias("net_revenue"),
         round_half_up(F.sum("line_cost"), 2).cast("decimal(38,2)").alias("cost"))
-    return grouped.select("order_month", "product_id", "category", "orders", "units",
-                          "net_revenue", "cost",
-                          (F.col("net_revenue") - F.col("cost")).cast("decimal(38,2)").alias("profit"))
+
+
+def product_sales_monthly(orders: DataFrame, details: DataFrame, products: DataFrame) -> DataFrame:
+    """Units, distinct orders, net revenue, cost and profit per product and month.
+
+    Money comes from :func:`_priced_quantities` (exact, computed per distinct
+    price).  Distinct orders are counted from a narrow (month, product, order)
+    projection of the lines with known products, then joined on the small
+    (month, product) key.
+    """
+    money = _money_totals(_priced_quantities(orders, details, products),
+                          ["order_month", "product_id", "category"])
+    header = orders.select("order_id", month_end("order_ts").alias("order_month"))
+    known = _products(products)
+    order_counts = (details.select("order_id", "product_id").join(known, "product_id", "left_semi")
+                    .join(header, "order_id", "inner")
+                    .select("order_month", "product_id", "order_id").distinct()
+                    .groupBy("order_month", "product_id").agg(F.count(F.lit(1)).alias("orders")))
+    joined = money.join(order_counts, ["order_month", "product_id"], "inner")
+    return joined.select("order_month", "product_id", "category", "orders", "units",
+                         "net_revenue", "cost",
+                         (F.col("net_revenue") - F.col("cost")).cast("decimal(38,2)").alias("profit"))
 
 
 def category_margin_monthly(orders: DataFrame, details: DataFrame, products: DataFrame) -> DataFrame:
     """Units, net revenue, cost, profit and margin per product category and month.
 
-    Lines are priced at narrowed decimal precision (exact), the product side
-    is a size-checked broadcast, and the few categories aggregate map-side.
+    Money is computed per distinct price (:func:`_priced_quantities`), exact.
     """
-    lines = (details.select("order_id", "product_id", "order_qty",
-                            F.col("unit_price").cast("decimal(19,4)").alias("unit_price"),
-                            (F.lit(1) - F.col("unit_price_discount")).cast("decimal(6,4)").alias("keep"))
-             .join(_products(products, "category", "standard_cost"), "product_id", "inner"))
-    header = orders.select("order_id", month_end("order_ts").alias("order_month"))
-    priced = lines.join(header, "order_id", "inner").select(
-        "order_month", "category", "order_qty",
-        (F.col("order_qty").cast("decimal(10,0)") * F.col("unit_price") * F.col("keep")).alias("net"),
-        (F.col("order_qty").cast("decimal(10,0)") * F.col("standard_cost")).alias("line_cost"))
-    grouped = priced.groupBy("order_month", "category").agg(
-        F.sum("order_qty").cast("bigint").alias("units"),
-        round_half_up(F.sum("net"), 2).cast("decimal(38,2)").alias("net_revenue"),
-        round_half_up(F.sum("line_cost"), 2).cast("decimal(38,2)").alias("cost"))
+    grouped = _money_totals(_priced_quantities(orders, details, products), ["order_month", "category"])
     profit = (F.col("net_revenue") - F.col("cost")).cast("decimal(38,2)")
     return grouped.select("order_month", "category", "units", "net_revenue", "cost",
                           profit.alias("profit"),
