@@ -74,10 +74,12 @@ def invoice_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Lines that RFM leaves out, each with its first exclusion reason.
 
     Writes the excluded lines and the counted lines to two tables below the
-    shared folder and returns the excluded table as read back.
+    shared folder and returns the excluded table as read back.  The flagging
+    (a scan, a per-group aggregate and a join) is recomputed for each output
+    instead of materialising every line an extra time.
     """
     lines = Tables(spark, root).invoice_line
-    flagged = rfm.quarantine(lines).checkpoint(eager=True)
+    flagged = rfm.quarantine(lines)
     out = fresh_work_path(spark, "invoice_quality")
     write_extract(flagged.where(F.col("reason").isNotNull()), f"{out}/quarantine")
     write_extract(flagged.where(F.col("reason").isNull()).drop("reason"), f"{out}/clean")
