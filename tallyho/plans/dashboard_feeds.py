@@ -105,27 +105,63 @@ def dashboard_extract_export(spark: SparkSession, root: str) -> DataFrame:
     return publish_extracts(spark, extracts, work_path(spark, "extracts"))
 
 
+# Target size of one extract partition, and the number of months an order
+# history is assumed to span when sizing buckets per month.
+PARTITION_TARGET_BYTES = 1 << 30
+ASSUMED_MONTHS = 36
+
+
+def _buckets_per_month(lines: DataFrame) -> int:
+    """Hash buckets per month so that a partition holds about 1 GB of lines.
+
+    Uses the planner's size estimate of the line table (from file sizes; no
+    job runs), so small tables get one partition per month and a 100 TB
+    history gets thousands of buckets per month.
+    """
+    try:
+        size = int(lines._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return 1
+    return max(1, -(-size // (ASSUMED_MONTHS * PARTITION_TARGET_BYTES)))
+
+
+def _order_partition(orders: DataFrame, buckets: int) -> DataFrame:
+    """Each order's extract partition: its order month plus a hash bucket of its id.
+
+    Orders never change month, so the partition is a fixed function of the
+    key, and a routine change set touches the recent months and the few
+    partitions holding late updates rather than the whole extract.
+    """
+    return orders.select("order_id", F.concat(
+        F.date_format("order_ts", "yyyy-MM"), F.lit("-"),
+        F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("string")).alias("_part"))
+
+
 def sales_lines_incremental_merge(spark: SparkSession, root: str,
                                   cutoff: dt.datetime = MERGE_CUTOFF) -> DataFrame:
     """Build the sales product extract from orders modified up to ``cutoff``, then
     merge in, by order_id, the current lines of orders modified after it.
 
-    Rerunning the merge with the same changes leaves the extract unchanged, so
-    an interrupted run can simply be repeated.  The result is the extract as
-    read back.
+    The extract is partitioned by order month and order-id bucket, so the merge
+    rewrites only partitions that hold changed orders.  Rerunning the merge
+    with the same changes leaves the extract unchanged, so an interrupted run
+    can simply be repeated.  The result is the extract as read back.
     """
     t = Tables(spark, root)
     cut = F.lit(cutoff).cast("timestamp_ntz")
     header = t.order_header
+    buckets = _buckets_per_month(t.order_detail)
+    parts = _order_partition(header, buckets)
     target = fresh_work_path(spark, "incremental", "sales_product")
     staging = fresh_work_path(spark, "incremental", "staging")
     initial = dashboards.sales_product_lines(header.where(F.col("modified_ts") <= cut),
                                              t.order_detail, t.product)
-    write_keyed_extract(initial, target, "order_id")
+    write_keyed_extract(initial.join(parts, "order_id", "inner"), target, "order_id",
+                        partition_col="_part")
     changed_orders = header.where(F.col("modified_ts") > cut)
     changes = dashboards.sales_product_lines(changed_orders, t.order_detail, t.product)
-    merge_by_key(spark, target, changes, "order_id", staging,
-                 changed_keys=changed_orders.select("order_id"))
+    merge_by_key(spark, target, changes.join(parts, "order_id", "inner"), "order_id", staging,
+                 changed_keys=_order_partition(changed_orders, buckets), partition_col="_part")
     return spark.read.parquet(target).select(*dashboards.LINE_COLUMNS)
 
 

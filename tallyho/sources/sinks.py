@@ -51,46 +51,61 @@ def _key_list(key) -> list[str]:
     return list(key) if isinstance(key, (list, tuple)) else [key]
 
 
+def _with_partition(df: DataFrame, keys: list[str], buckets: int, partition_col: str) -> DataFrame:
+    if partition_col in df.columns:
+        return df
+    return df.withColumn(partition_col, key_bucket(keys, buckets))
+
+
 def merge_by_key(spark: SparkSession, target: str, changes: DataFrame, key,
-                 staging: str, buckets: int = 16, changed_keys: DataFrame | None = None) -> None:
+                 staging: str, buckets: int = 16, changed_keys: DataFrame | None = None,
+                 partition_col: str = "_bucket") -> None:
     """Replace every row of ``target`` whose key (one column or several) appears
     in ``changes`` (or in ``changed_keys``) by the rows of ``changes`` for that
     key; keys not yet present are inserted.
 
-    ``target`` is a Parquet table partitioned by ``_bucket`` (a hash of the
-    key).  Only buckets touched by the change set are rewritten: their merged
-    content is staged first (so the job never overwrites a folder it reads),
-    then swapped in with dynamic partition overwrite.  Rerunning with the same
-    changes gives the same table, so an interrupted merge can simply be run
-    again.  Key equality is NULL-safe.
-
-    Dynamic overwrite replaces only buckets that receive rows, so a bucket
-    whose every row is removed (and that gains none) keeps its old content.
-    Both callers here only replace keys with rows or add rows, never empty a
-    bucket.
+    ``target`` is a Parquet table partitioned by ``partition_col``.  By default
+    that is a hash bucket of the key; a caller may instead provide the column
+    in ``changes`` and ``changed_keys`` (it must be a fixed function of the
+    key, such as an order's month plus a bucket) so that routine changes land
+    in few partitions.  Only partitions touched by the change set are
+    rewritten: their merged content is staged first (so the job never
+    overwrites a folder it reads), then swapped in with dynamic partition
+    overwrite.  Rerunning with the same changes gives the same table, so an
+    interrupted merge can simply be run again.  Key equality is NULL-safe.
+
+    Dynamic overwrite replaces only partitions that receive rows, so a
+    partition whose every row is removed (and that gains none) keeps its old
+    content.  The callers here only replace keys with rows or add rows, never
+    empty a partition.
     """
     keys = _key_list(key)
-    source_keys = changed_keys if changed_keys is not None else changes.select(*keys)
-    touched_keys = source_keys.select(*keys).distinct().withColumn("_bucket", key_bucket(keys, buckets))
-    touched = touched_keys.select("_bucket").distinct()
+    source_keys = changed_keys if changed_keys is not None else changes
+    part_cols = [partition_col] if partition_col in source_keys.columns else []
+    touched_keys = _with_partition(source_keys.select(*keys, *part_cols).distinct(), keys,
+                                   buckets, partition_col)
+    touched = touched_keys.select(partition_col).distinct()
     current = spark.read.parquet(target)
     cond = [current[k].eqNullSafe(touched_keys[k]) for k in keys] + [
-        current["_bucket"] == touched_keys["_bucket"]]
-    kept = (current.join(F.broadcast(touched), "_bucket", "left_semi")
+        current[partition_col] == touched_keys[partition_col]]
+    # The touched partitions are bounded by the table's partition count.
+    kept = (current.join(F.broadcast(touched), partition_col, "left_semi")
             .join(touched_keys, cond, "left_anti"))
-    changed = changes.withColumn("_bucket", key_bucket(keys, buckets))
+    changed = _with_partition(changes, keys, buckets, partition_col)
     merged = kept.unionByName(changed.select(*current.columns))
-    merged.write.mode("overwrite").partitionBy("_bucket").parquet(staging)
+    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
     staged = spark.read.parquet(staging)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        staged.select(*current.columns).write.mode("overwrite").partitionBy("_bucket").parquet(target)
+        staged.select(*current.columns).write.mode("overwrite").partitionBy(partition_col).parquet(target)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
-def write_keyed_extract(df: DataFrame, path: str, key, buckets: int = 16) -> None:
-    """Write a fresh keyed table partitioned by the hash bucket of its key."""
-    (df.withColumn("_bucket", key_bucket(_key_list(key), buckets))
-     .write.mode("overwrite").partitionBy("_bucket").parquet(path))
+def write_keyed_extract(df: DataFrame, path: str, key, buckets: int = 16,
+                        partition_col: str = "_bucket") -> None:
+    """Write a fresh keyed table partitioned by ``partition_col`` (a hash bucket
+    of its key unless ``df`` already carries that column)."""
+    (_with_partition(df, _key_list(key), buckets, partition_col)
+     .write.mode("overwrite").partitionBy(partition_col).parquet(path))
