@@ -63,6 +63,7 @@ class LogisticModel:
         return m
 
     def probability(self) -> Column:
+        """Probability of class 1 as a Column over the raw feature columns."""
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-self.margin()))
 
 
@@ -142,6 +143,7 @@ def fit_penalised(df: DataFrame, features: list[str], label: str, scaler: Scaler
 
 def fit_unpenalised(df: DataFrame, features: list[str], label: str,
                     fit_intercept: bool = False) -> LogisticModel:
+    """Maximum-likelihood fit on unscaled features (no intercept by default), for inference."""
     return newton_fit(df, features, label, fit_intercept=fit_intercept, penalty=0.0)
 
 

@@ -23,6 +23,7 @@ def write_extract(df: DataFrame, path: str, fmt: str = "parquet",
 
 
 def read_extract(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Read back a table written by :func:`write_extract`."""
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.option("header", True).option("inferSchema", True)
