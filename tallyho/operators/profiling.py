@@ -143,7 +143,7 @@ def boxplot_stats(df: DataFrame, cols: list[str], approximate: bool = False,
 def class_balance(df: DataFrame, col: str) -> DataFrame:
     """Count, share and ratio to the largest class per value (NULL is a value)."""
     counts = df.groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("n"))
-    # One row per distinct label value: a small, bounded frame for a classification label.
+    # A single row of totals, attached to each class.
     totals = counts.agg(F.sum("n").alias("_total"), F.max("n").alias("_max"))
     return counts.crossJoin(F.broadcast(totals)).select(
         "value", "n", (F.col("n") / F.col("_total")).alias("share"),

@@ -115,6 +115,7 @@ def quartile_boundaries(metrics: DataFrame, exact: bool = True, accuracy: int =
         picked = q.agg(*[F.max(F.when(F.col("metric") == m, F.col(k))).cast(types[m]).alias(f"{m}_{k}")
                          for m in METRICS for k in QUARTILES])
         maxes = metrics.agg(*[F.max(m).alias(f"{m}_max") for m in METRICS])
+        # Two one-row frames side by side.
         return maxes.crossJoin(picked)
     aggs = []
     for m in METRICS:
@@ -184,6 +185,7 @@ def segment_summary(segments: DataFrame, by=("rfm_segment",), with_means: bool =
 def boundaries_long(boundaries: DataFrame, metrics: DataFrame) -> DataFrame:
     """Boundaries as one row per metric with exact p0 and p100, as doubles."""
     mins = metrics.agg(*[F.min(m).alias(f"{m}_min") for m in METRICS])
+    # Two one-row frames side by side.
     both = boundaries.crossJoin(mins)
     rows = [F.struct(F.lit(m).alias("metric"),
                      F.col(f"{m}_min").cast("double").alias("p0"),
@@ -227,6 +229,7 @@ def order_customer_metrics(orders: DataFrame) -> DataFrame:
         F.max("order_ts").alias("last_ts"),
         F.count("order_id").alias("frequency"),
         F.sum("total_due").alias("monetary"))
+    # A one-row aggregate: the newest order time of the whole table.
     newest = F.broadcast(orders.agg(F.max("order_ts").alias("newest_ts")))
     return per_customer.crossJoin(newest).select(
         "customer_id",

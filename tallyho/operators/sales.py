@@ -168,6 +168,7 @@ def customer_retention(orders: DataFrame, territories: DataFrame) -> DataFrame:
     following = active.select("territory_id", "customer_id",
                               (F.col("order_year") - 1).alias("order_year"),
                               F.lit(1).alias("returned"))
+    # A one-row aggregate: the latest year seen.
     last_year = F.broadcast(active.agg(F.max("order_year").alias("last_year")))
     joined = (active.join(following, ["territory_id", "customer_id", "order_year"], "left")
               .crossJoin(last_year).where(F.col("order_year") < F.col("last_year")))
