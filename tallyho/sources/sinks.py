@@ -96,12 +96,9 @@ def merge_by_key(spark: SparkSession, target: str, changes: DataFrame, key,
     merged = kept.unionByName(changed.select(*current.columns))
     merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
     staged = spark.read.parquet(staging)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.select(*current.columns).write.mode("overwrite").partitionBy(partition_col).parquet(target)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # Dynamic overwrite as a write option: only this write is affected, not the session.
+    (staged.select(*current.columns).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(target))
 
 
 def write_keyed_extract(df: DataFrame, path: str, key, buckets: int = 16,

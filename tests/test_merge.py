@@ -22,3 +22,13 @@ def test_merge_replaces_orders_and_is_idempotent(spark, scratch):
         assert (1, 9) in got and (1, 1) not in got and (1, 2) not in got
         assert (4, 4) in got and (2, 5) in got
         assert got.count((1, 9)) == 1
+
+
+def test_merge_keeps_untouched_partitions(spark, scratch):
+    base = spark.createDataFrame([(i, i) for i in range(40)], "order_id long, qty int")
+    target = os.path.join(scratch, "wide")
+    write_keyed_extract(base, target, "order_id", buckets=8)
+    changes = spark.createDataFrame([(7, 700)], "order_id long, qty int")
+    merge_by_key(spark, target, changes, "order_id", os.path.join(scratch, "stage"), buckets=8)
+    got = dict(spark.read.parquet(target).select("order_id", "qty").collect())
+    assert len(got) == 40 and got[7] == 700 and got[39] == 39
