@@ -4,9 +4,9 @@ Statistics over every pair of k columns (pairwise-complete correlations, the
 logistic-regression Hessian) need O(k^2) sums.  Expressed as O(k^2) separate
 SQL aggregates they make a very wide hash aggregation whose code generation
 dominates the run time.  Here each partition computes its k x k matrices with
-NumPy inside ``mapInPandas`` (Arrow batches, no per-row Python) and emits one
-row; the partial rows are then summed.  The number of partial rows is the
-number of partitions, so the combine step is bounded regardless of data size.
+NumPy inside ``mapInPandas`` (Arrow batches, no per-row Python) and emits them
+as (index, value) rows; Spark sums the rows per index, combining map-side, so
+only the O(k^2) totals reach the driver however many partitions there are.
 
 The per-partition functions use only NumPy and pandas, so Python workers do
 not need this package installed.
@@ -19,62 +19,53 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+PARTIAL_SCHEMA = "i int, v double"
+
+
+def _sum_by_index(partials: DataFrame, size: int) -> np.ndarray:
+    """Sum (index, value) rows per index into a dense vector of ``size``."""
+    out = np.zeros(size)
+    for row in partials.groupBy("i").agg(F.sum("v").alias("v")).collect():
+        out[row["i"]] = row["v"]
+    return out
+
 
 def pairwise_moments(df: DataFrame, cols: list[str]) -> dict[str, np.ndarray]:
     """Pairwise-complete sums for every ordered pair (a, b) of ``cols``.
 
     Returns k x k matrices: ``n`` (rows where both are present), ``sx`` and
-    ``sxx`` (sums of a and a^2 over those rows), and ``sxy``.  NaN counts as
-    missing.  Values are shifted by a per-column offset (the first present value of
-    the first batch of each partition) to limit cancellation.
+    ``sxx`` (sums of a and a^2 over those rows) and ``sxy``, all of values
+    centred on each column's overall mean (one small aggregate first), which
+    keeps the later variance arithmetic free of cancellation.  NaN counts as
+    missing.  Correlations are unchanged by the centring.
     """
     k = len(cols)
     data = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
     names = [f"c{i}" for i in range(k)]
+    means_row = data.agg(*[F.avg(F.when(~F.isnan(n), F.col(n))).alias(n) for n in names]).first()
+    centre = np.array([means_row[n] if means_row[n] is not None else 0.0 for n in names])
 
     def partial(batches):
         n = np.zeros((k, k))
         sx = np.zeros((k, k))
         sxx = np.zeros((k, k))
         sxy = np.zeros((k, k))
-        shift = None
         for pdf in batches:
             x = pdf[names].astype("float64").to_numpy()
             present = ~np.isnan(x)
-            if shift is None:
-                shift = np.array([x[present[:, j], j][0] if present[:, j].any() else 0.0
-                                  for j in range(k)])
-            x0 = np.where(present, x - shift, 0.0)
+            x0 = np.where(present, x - centre, 0.0)
             m = present.astype(np.float64)
             n += m.T @ m
             sx += x0.T @ m
             sxx += (x0 * x0).T @ m
             sxy += x0.T @ x0
-        if shift is None:
-            return
-        yield pd.DataFrame({"shift": [shift.tolist()], "n": [n.ravel().tolist()],
-                            "sx": [sx.ravel().tolist()], "sxx": [sxx.ravel().tolist()],
-                            "sxy": [sxy.ravel().tolist()]})
-
-    schema = ("shift array<double>, n array<double>, sx array<double>, sxx array<double>, "
-              "sxy array<double>")
-    parts = data.mapInPandas(partial, schema).collect()
-    out = {"n": np.zeros((k, k)), "sx": np.zeros((k, k)), "sxx": np.zeros((k, k)),
-           "sxy": np.zeros((k, k))}
-    for p in parts:
-        shift = np.array(p["shift"])
-        n = np.array(p["n"]).reshape(k, k)
-        sx = np.array(p["sx"]).reshape(k, k)
-        sxx = np.array(p["sxx"]).reshape(k, k)
-        sxy = np.array(p["sxy"]).reshape(k, k)
-        # Undo the partition's shift: x = x0 + s_a, y = y0 + s_b.
-        sy = sx.T
-        sa, sb = shift[:, None], shift[None, :]
-        out["n"] += n
-        out["sxx"] += sxx + 2 * sa * sx + sa * sa * n
-        out["sxy"] += sxy + sb * sx + sa * sy + sa * sb * n
-        out["sx"] += sx + sa * n
-    return out
+        flat = np.concatenate([n.ravel(), sx.ravel(), sxx.ravel(), sxy.ravel()])
+        nz = np.nonzero(flat)[0]
+        yield pd.DataFrame({"i": nz.astype("int32"), "v": flat[nz]})
+
+    total = _sum_by_index(data.mapInPandas(partial, PARTIAL_SCHEMA), 4 * k * k)
+    n, sx, sxx, sxy = (total[j * k * k:(j + 1) * k * k].reshape(k, k) for j in range(4))
+    return {"n": n, "sx": sx, "sxx": sxx, "sxy": sxy}
 
 
 def pearson_from_moments(m: dict[str, np.ndarray]) -> np.ndarray:
@@ -97,6 +88,7 @@ def logistic_step_moments(df: DataFrame, features: list[str], label: str, beta:
     """Gradient, Hessian, log-likelihood, row count and label sum at ``beta``."""
     k = len(features) + (1 if fit_intercept else 0)
     coef = np.asarray(beta, dtype=np.float64)
+    size = k + k * k + 3
 
     def partial(batches):
         g = np.zeros(k)
@@ -116,20 +108,11 @@ def logistic_step_moments(df: DataFrame, features: list[str], label: str, beta:
             ll += float(np.sum(y * m - np.logaddexp(0.0, m)))
             n += len(y)
             ysum += float(y.sum())
-        yield pd.DataFrame({"g": [g.tolist()], "h": [h.ravel().tolist()], "ll": [ll],
-                            "n": [n], "ysum": [ysum]})
-
-    schema = "g array<double>, h array<double>, ll double, n bigint, ysum double"
-    parts = df.select(*features, label).mapInPandas(partial, schema).collect()
-    g = np.zeros(k)
-    h = np.zeros((k, k))
-    ll = 0.0
-    n = 0
-    ysum = 0.0
-    for p in parts:
-        g += np.array(p["g"])
-        h += np.array(p["h"]).reshape(k, k)
-        ll += p["ll"]
-        n += p["n"]
-        ysum += p["ysum"]
-    return g, h, ll, n, ysum
+        flat = np.concatenate([g, h.ravel(), [ll, float(n), ysum]])
+        yield pd.DataFrame({"i": np.arange(size, dtype="int32"), "v": flat})
+
+    total = _sum_by_index(df.select(*features, label).mapInPandas(partial, PARTIAL_SCHEMA), size)
+    g = total[:k]
+    h = total[k:k + k * k].reshape(k, k)
+    ll, n, ysum = total[k + k * k:]
+    return g, h, float(ll), int(round(n)), float(ysum)
