@@ -518,7 +518,7 @@ INVOICE_DISTINCT_COUNTS_SQL = """
 SELECT country, count(DISTINCT invoice_no) AS invoices, count(DISTINCT customer_id) AS customers,
        count(DISTINCT stock_code) AS products FROM invoice_line GROUP BY country
 """
-REVENUE_PER_PRODUCT_SQL = ("SELECT product_id, sum(order_qty) AS units, "
+REVENUE_PER_PRODUCT_SQL = ("SELECT product_id, CAST(sum(order_qty) AS BIGINT) AS units, "
                            "sum(order_qty * unit_price) AS revenue FROM order_detail GROUP BY product_id")
 LATEST_ORDER_PER_CUSTOMER_SQL = """
 SELECT customer_id, max(order_id) AS max_order_id, max(order_ts) AS last_order_ts
