@@ -525,8 +525,8 @@ SELECT customer_id, max(order_id) AS max_order_id, max(order_ts) AS last_order_t
 FROM order_header GROUP BY customer_id
 UNION ALL SELECT NULL, max(order_id), max(order_ts) FROM order_header
 """
-AVERAGE_ORDER_VALUE_SQL = ("SELECT territory_id, round(avg(total_due), 2) AS mean_total "
-                           "FROM order_header GROUP BY territory_id")
+AVERAGE_ORDER_VALUE_SQL = ("SELECT territory_id, CAST(round(avg(total_due), 2) AS DECIMAL(23,2)) "
+                           "AS mean_total FROM order_header GROUP BY territory_id")
 CANCELLATIONS_PER_COUNTRY_SQL = """
 SELECT country, count(*) AS lines, count(CASE WHEN invoice_no LIKE 'C%' THEN invoice_no END)
   AS cancellations FROM invoice_line GROUP BY country
