@@ -78,3 +78,21 @@ def test_latest_row_window_is_limited_per_group(spark, sf001, static_plans):
 def test_dimension_broadcast_only_behind_size_check(spark, sf001, static_plans):
     plan = _plan(regional_sales.monthly_sales(spark, sf001))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_quarantine_broadcasts_the_bad_groups(spark, sf001, static_plans):
+    from tallyho.operators import rfm
+    plan = _plan(rfm.quarantine(spark.read.parquet(f"{sf001}/invoice_line.parquet")))
+    # No shuffle join on the customer key: lines never pile up by customer.
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_product_money_multiplied_after_unit_sums(spark, sf001, static_plans):
+    from tallyho.plans import dashboard_feeds
+    jdf = dashboard_feeds.product_sales_monthly(spark, sf001)._jdf
+    text = jdf.queryExecution().executedPlan().toString()
+    # The first aggregation over lines sums integer units per distinct price;
+    # the decimal products appear only in a projection above it.
+    price_agg = [line for line in text.splitlines()
+                 if "HashAggregate" in line and "unit_price" in line and "unit_price_discount" in line]
+    assert price_agg and all("sum(order_qty" in line for line in price_agg)
