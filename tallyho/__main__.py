@@ -6,6 +6,8 @@
 
 ``run`` writes the query result to ``--out`` (replacing it) and prints the
 number of rows written.  Without ``--out`` it prints up to 20 rows instead.
+``--explain`` prints the formatted physical plan instead of running the
+query (queries that publish extracts or fit models still run those steps).
 """
 
 from __future__ import annotations
@@ -46,6 +48,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="where to write the result (replaced)")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     run.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
+    run.add_argument("--explain", action="store_true", help="print the physical plan only")
     args = parser.parse_args(argv)
 
     queries = catalogue()
@@ -63,6 +66,9 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(args.master) if args.master else build_session()
     df = queries[args.query](spark, args.root)
+    if args.explain:
+        df.explain("formatted")
+        return 0
     if args.out:
         write_extract(df, args.out, fmt=args.format)
         print(read_extract(spark, args.out, fmt=args.format).count())

@@ -16,3 +16,9 @@ def test_run_writes_result(spark, sf0001, scratch, capsys):
     assert main(["run", "tax_coverage", "--root", sf0001, "--out", out]) == 0
     rows = int(capsys.readouterr().out.strip().splitlines()[-1])
     assert rows == spark.read.parquet(out).count() > 0
+
+
+def test_explain_prints_the_plan(spark, sf0001, capsys):
+    assert main(["run", "monthly_sales", "--root", sf0001, "--explain"]) == 0
+    out = capsys.readouterr().out
+    assert "Physical Plan" in out and "HashAggregate" in out
