@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.llm import substrings
+from tallyho.llm import near_copies, substrings
 from tallyho.sources.tables import read_table
 
 
@@ -18,3 +18,8 @@ def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its words, those removed as repeats of earlier documents, and a digest of the rest."""
     left = substrings.remove_repeated_passages(read_table(spark, root, "documents"))
     return left.select("doc_id", "n_words", "n_removed", _text_digest(F.col("text")).alias("kept_sha256"))
+
+
+def near_copy_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the class of near-copies it belongs to."""
+    return near_copies.near_copy_classes(read_table(spark, root, "documents"))
