@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.llm import near_copies, substrings
+from tallyho.llm import containment, mixing, near_copies, substrings, topk
 from tallyho.sources.tables import read_table
 
 
@@ -23,3 +23,19 @@ def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the class of near-copies it belongs to."""
     return near_copies.near_copy_classes(read_table(spark, root, "documents"))
+
+
+def test_items_in_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the share of the item they hold."""
+    return containment.contained_items(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Training order of all documents that keeps every source at its target share."""
+    docs = read_table(spark, root, "documents").select("doc_id", "source")
+    return mixing.mix_sources(docs)
+
+
+def top_vector_products(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best inner products for every hundredth vector."""
+    return topk.top_products(read_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
