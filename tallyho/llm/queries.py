@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.llm import containment, mixing, near_copies, substrings, topk
+from tallyho.llm import containment, language, mixing, near_copies, substrings, topk
+from tallyho.llm.sampling import fold
 from tallyho.sources.tables import read_table
 
 
@@ -39,3 +40,11 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def top_vector_products(spark: SparkSession, root: str) -> DataFrame:
     """The ten best inner products for every hundredth vector."""
     return topk.top_products(read_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document, learned from three folds of four."""
+    docs = read_table(spark, root, "documents")
+    held_out = fold(4) == 2
+    found = language.identify_languages(docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

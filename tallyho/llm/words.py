@@ -16,8 +16,12 @@ import pyarrow as pa
 
 CHUNK_BYTES = 2_000_000
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# Kinds of bytes: a word ends where the kind changes; kind 0 is white space.
+WORDS = np.ones(256, dtype=np.uint8)
+WORDS[[0x20, *range(0x09, 0x0E)]] = 0
+#: Also separates ASCII punctuation (2) from letters, digits and all longer characters (1).
+WORDS_AND_SIGNS = WORDS.copy()
+WORDS_AND_SIGNS[[b for b in range(0x21, 0x7F) if not chr(b).isalnum()]] = 2
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 _KEEP = np.array([(1 << (8 * n)) - 1 for n in range(8)] + [2**64 - 1], dtype=np.uint64)
@@ -99,26 +103,25 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, borders
 
 
-def split_words(data: np.ndarray, borders: np.ndarray, lower: bool = False) -> Words:
+def split_words(data: np.ndarray, borders: np.ndarray, lower: bool = False, kinds: np.ndarray = WORDS) -> Words:
     """Find the words of the texts between ``borders``; ``lower`` maps A-Z to a-z first."""
     base = borders[0]
     data = data[base:borders[-1]]
     borders = borders - base
     if lower:
         data = _LOWER[data]
-    inside = ~_SPACE[data]
-    # A text's first byte follows nothing, and its last byte precedes nothing.
+    kind = kinds[data]
     full = borders[:-1] < borders[1:]
-    before, after = np.empty_like(inside), np.empty_like(inside)
-    before[1:], after[:-1] = inside[:-1], inside[1:]
-    before[borders[:-1][full]] = False
-    after[borders[1:][full] - 1] = False
-    start = np.flatnonzero(inside & ~before)
-    end = np.flatnonzero(inside & ~after) + 1
+    change = np.ones(len(kind) + 1, dtype=bool)
+    change[1:-1] = kind[1:] != kind[:-1]
+    change[borders[:-1][full]] = True
+    inside = kind != 0
+    start = np.flatnonzero(change[:-1] & inside)
+    end = np.flatnonzero(change[1:] & inside) + 1
     return Words(data, borders[:-1], np.searchsorted(start, borders), start, end)
 
 
-def word_chunks(texts: pa.Array, lower: bool = False,
+def word_chunks(texts: pa.Array, lower: bool = False, kinds: np.ndarray = WORDS,
                 chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int, Words]]:
     """Yield ``(from, to, words)`` for runs of whole texts of about ``chunk_bytes`` each."""
     if not len(texts):
@@ -128,7 +131,7 @@ def word_chunks(texts: pa.Array, lower: bool = False,
     while at < len(borders) - 1:
         to = int(np.searchsorted(borders, borders[at] + chunk_bytes, side="right")) - 1
         to = min(max(to, at + 1), len(borders) - 1)
-        yield at, to, split_words(data, borders[at:to + 1], lower)
+        yield at, to, split_words(data, borders[at:to + 1], lower, kinds)
         at = to
 
 
