@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.llm import containment, language, mixing, near_copies, substrings, topk
+from tallyho.llm import containment, language, mixing, near_copies, quality, substrings, topk, toxicity
 from tallyho.llm.sampling import fold
 from tallyho.sources.tables import read_table
 
@@ -48,3 +48,20 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = fold(4) == 2
     found = language.identify_languages(docs, docs.where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, learned from the labels of four folds of five."""
+    held_out = fold(5) == 0
+    labels = read_table(spark, root, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    found = quality.score_quality(read_table(spark, root, "documents"), labels)
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document, learned from two folds of three."""
+    held_out = fold(3) == 1
+    docs = read_table(spark, root, "documents")
+    labels = read_table(spark, root, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    found = toxicity.score_toxicity(docs, docs.where(~held_out), labels)
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
