@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.llm import containment, language, mixing, near_copies, quality, substrings, topk, toxicity
+from tallyho.llm import (containment, language, markov, mixing, near_copies, quality, substrings, token_counts,
+                          topk, toxicity)
 from tallyho.llm.sampling import fold
 from tallyho.sources.tables import read_table
 
@@ -65,3 +68,18 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     labels = read_table(spark, root, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
     found = toxicity.score_toxicity(docs, docs.where(~held_out), labels)
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document, from language models learned on six folds of seven."""
+    held_out = fold(7) == 2
+    docs = read_table(spark, root, "documents")
+    found = markov.score_texts(docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_token_counts(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokens of every document as it is and with its mail addresses and long numbers masked."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    edited = token_counts.mask_edits(read_table(spark, root, "documents"))
+    return token_counts.count_tokens(edited, os.path.join(folder, "byte_bpe_50k.tiktoken"))
