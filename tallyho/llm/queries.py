@@ -20,7 +20,7 @@ def _text_digest(text: Column) -> Column:
 
 def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its words, those removed as repeats of earlier documents, and a digest of the rest."""
-    left = substrings.remove_repeated_passages(read_table(spark, root, "documents"))
+    left = substrings.remove_repeated_passages(read_table(spark, root, "documents").select("doc_id", "text"))
     return left.select("doc_id", "n_words", "n_removed", _text_digest(F.col("text")).alias("kept_sha256"))
 
 

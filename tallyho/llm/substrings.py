@@ -18,8 +18,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyho.llm.words import Words, full_windows, window_hashes, word_chunks
 
@@ -169,6 +171,7 @@ def _cut(words: Words, gone: np.ndarray, size: int) -> tuple[np.ndarray, np.ndar
 
 
 def _remove_runs(min_words: int) -> Callable:
+    """Replace ``text``, drop ``places`` and append ``n_words`` and ``n_removed``."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, to, words in word_chunks(batch.column("text")):
@@ -179,11 +182,12 @@ def _remove_runs(min_words: int) -> Callable:
                 data, borders = _cut(words, gone, len(words.data))
                 removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[words.first])
                 text = pa.LargeStringArray.from_buffers(
-                    len(part), pa.py_buffer(borders.astype(np.int64)), pa.py_buffer(data))
-                text = pa.compute.if_else(part.column("text").is_valid(), text.cast(pa.string()), None)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), text, pa.array(words.counts.astype(np.int64)),
-                     pa.array(removed.astype(np.int64))], ["doc_id", "text", "n_words", "n_removed"])
+                    len(part), pa.py_buffer(borders.astype(np.int64)), pa.py_buffer(data)).cast(pa.string())
+                text = pc.if_else(part.column("text").is_valid(), text, None)
+                columns = {name: part.column(name) for name in part.schema.names if name != "places"}
+                columns |= {"text": text, "n_words": pa.array(words.counts.astype(np.int64)),
+                            "n_removed": pa.array(removed.astype(np.int64))}
+                yield pa.RecordBatch.from_pydict(columns)
 
     return rows
 
@@ -191,18 +195,18 @@ def _remove_runs(min_words: int) -> Callable:
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Cut every word that lies in a run of ``min_words`` words which an earlier document holds.
 
-    ``docs`` needs ``doc_id`` (long) and ``text``; other columns are ignored.
-    Returns ``doc_id, text, n_words, n_removed``, one row per input row: the
-    text that is left, its words as they were with their own white space, the
-    number of words before, and how many went.  All runs are judged on the
-    input, so the smallest id keeps each passage.
+    ``docs`` needs ``doc_id`` (long) and ``text``.  All its rows and columns
+    come back: ``text`` is what is left, its words as they were with their own
+    white space, and ``n_words`` and ``n_removed`` (replaced if ``docs`` has
+    them, as is ``places``) count the words before and those that went.  All
+    runs are judged on the input, so the smallest id keeps each passage.
 
     A null text stays null and has no words; a text shorter than a run loses
     nothing.  Rows that repeat a ``doc_id`` must repeat its text; they are one
     document and treated alike.  Rows without an id are neither compared nor
     changed.  Equal runs are recognised by 64-bit hashes.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    places = _repeated_places(texts.where("doc_id is not null"), min_words)
-    return (texts.join(places, "doc_id", "left")
-            .mapInArrow(_remove_runs(min_words), "doc_id long, text string, n_words long, n_removed long"))
+    docs = docs.drop("places", "n_words", "n_removed").withColumn("doc_id", F.col("doc_id").cast("long"))
+    places = _repeated_places(docs.select("doc_id", "text").where("doc_id is not null"), min_words)
+    schema = StructType(docs.schema.fields).add("n_words", "long").add("n_removed", "long")
+    return docs.join(places, "doc_id", "left").select(*docs.columns, "places").mapInArrow(_remove_runs(min_words), schema)
