@@ -208,5 +208,5 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     """
     docs = docs.drop("places", "n_words", "n_removed").withColumn("doc_id", F.col("doc_id").cast("long"))
     places = _repeated_places(docs.select("doc_id", "text").where("doc_id is not null"), min_words)
-    schema = StructType(docs.schema.fields).add("n_words", "long").add("n_removed", "long")
+    schema = StructType([*docs.schema.fields]).add("n_words", "long").add("n_removed", "long")
     return docs.join(places, "doc_id", "left").select(*docs.columns, "places").mapInArrow(_remove_runs(min_words), schema)
