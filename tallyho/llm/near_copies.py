@@ -22,6 +22,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 4
 LEADERS = (1, 4, 16)
+#: Of 64 one-bit signature components, those that may differ between candidates.  At a similarity of
+#: 0.8 about 6 differ, and more than 16 in one pair of some ten thousand.
+MOST_DIFFERENT_BITS = 16
 
 _ID_BITS = 48
 _ID_MASK = np.uint64((1 << _ID_BITS) - 1)
@@ -83,7 +86,7 @@ def bag_signatures(texts: np.ndarray, ids: np.ndarray, weights: np.ndarray, n_te
 
 
 def _signature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, digest, n_runs, bands) for texts that have words."""
+    """(doc_id, digest, n_runs, bits, bands) for texts that have words."""
     for batch in batches:
         for at, to, words in word_chunks(batch.column("text"), lower=True):
             texts, ids = _sorted_bags(words)
@@ -96,6 +99,7 @@ def _signature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), parts.shape[:2])
             for k in range(ROWS):
                 bands = join_hashes(bands, parts[:, :, k])
+            bits = (mix(parts.reshape(len(parts), -1)) & np.uint64(1)) << np.arange(BANDS * ROWS, dtype=np.uint64)
             full = np.flatnonzero(words.counts)
             # Texts of the same words in the same order are copies: their digests are equal.
             place = (np.arange(len(words.start)) - np.repeat(words.first[:-1], words.counts)).astype(np.uint64)
@@ -104,8 +108,9 @@ def _signature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 pa.array(np.arange(len(full) + 1, dtype=np.int32) * BANDS), pa.array(bands[full].view(np.int64).ravel()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id")[at:to].take(pa.array(full)), pa.array(digest.view(np.int64)),
-                 pa.array(np.bincount(texts, minlength=to - at)[full]), lists],
-                ["doc_id", "digest", "n_runs", "bands"])
+                 pa.array(np.bincount(texts, minlength=to - at)[full]),
+                 pa.array(np.bitwise_or.reduce(bits, axis=1)[full].view(np.int64)), lists],
+                ["doc_id", "digest", "n_runs", "bits", "bands"])
 
 
 def _bag_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +167,7 @@ def _links(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     another class than part of their band are then compared with further
     members of each of their bands, picked by a hash of band and document.
     """
-    members = distinct.select("doc_id", "n_runs", F.explode("bands").alias("band"))
+    members = distinct.select("doc_id", "n_runs", "bits", F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     shared = members.join(sizes, "band").checkpoint()
     meets = shared.groupBy("doc_id").agg(F.sum("n").alias("meets"))
@@ -175,9 +180,10 @@ def _links(texts: DataFrame, distinct: DataFrame) -> DataFrame:
         first = Window.partitionBy("band").orderBy(order, "doc_id")
         led = shared.withColumn("place", F.row_number().over(first)).where(F.col("place") <= leaders).select(
             "band", F.col("doc_id").alias("leader"), F.col("n_runs").alias("leader_runs"),
-            F.col("class_id").alias("leader_class"))
+            F.col("bits").alias("leader_bits"), F.col("class_id").alias("leader_class"))
         pairs = shared.join(led, "band").where("class_id <> leader_class").where(
-            F.least("n_runs", "leader_runs") >= SIMILARITY * F.greatest("n_runs", "leader_runs"))
+            F.least("n_runs", "leader_runs") >= SIMILARITY * F.greatest("n_runs", "leader_runs")).where(
+            F.bit_count(F.col("bits").bitwiseXOR(F.col("leader_bits"))) <= MOST_DIFFERENT_BITS)
         found = _verified(pairs.select(F.least("doc_id", "leader").alias("a"),
                                        F.greatest("doc_id", "leader").alias("b")).distinct(), bags)
         links = (found if links is None else links.unionAll(found)).checkpoint()
@@ -201,7 +207,7 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     signed = texts.mapInArrow(
-        _signature_rows, "doc_id long, digest long, n_runs long, bands array<long>").checkpoint()
+        _signature_rows, "doc_id long, digest long, n_runs long, bits long, bands array<long>").checkpoint()
     first = signed.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     copies = signed.select("doc_id", "digest").join(first, "digest").select("doc_id", "first_id")
     distinct = signed.join(first, (signed.digest == first.digest) & (signed.doc_id == first.first_id),
