@@ -19,7 +19,7 @@ from tallyho.functions.joins import bounded_broadcast
 
 PERIOD = 1000
 BLOCK_DOCS = 16
-DOCS_PER_BUCKET = 50_000
+DOCS_PER_BUCKET = 5_000
 
 
 def whole_slots(weights: Mapping[str, float], period: int) -> dict[str, int]:
