@@ -21,7 +21,8 @@ from tallyho.llm.words import Words, full_windows, join_hashes, mix, window_hash
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 4
-LEADERS = (1, 4, 16)
+#: Places of a band's leaders in each round; later rounds take new ones.
+LEADERS = ((0, 1), (0, 4), (4, 16))
 #: Of 64 one-bit signature components, those that may differ between candidates.  At a similarity of
 #: 0.8 about 6 differ, and more than 16 in one pair of some ten thousand.
 MOST_DIFFERENT_BITS = 16
@@ -175,10 +176,11 @@ def _links(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     bags = texts.join(meets.select("doc_id"), "doc_id", "left_semi").mapInArrow(
         _bag_rows, "doc_id long, bag array<int>").dropDuplicates(["doc_id"]).checkpoint()
     links = None
-    for leaders in LEADERS:
+    for done, leaders in LEADERS:
         order = F.desc("meets") if links is None else F.xxhash64("band", "doc_id")
         first = Window.partitionBy("band").orderBy(order, "doc_id")
-        led = shared.withColumn("place", F.row_number().over(first)).where(F.col("place") <= leaders).select(
+        led = shared.withColumn("place", F.row_number().over(first)).where(F.col("place") <= leaders).where(
+            F.col("place") > done).select(
             "band", F.col("doc_id").alias("leader"), F.col("n_runs").alias("leader_runs"),
             F.col("bits").alias("leader_bits"), F.col("class_id").alias("leader_class"))
         pairs = shared.join(led, "band").where("class_id <> leader_class").where(
