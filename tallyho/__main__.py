@@ -64,7 +64,7 @@ def main(argv: list[str] | None = None) -> int:
     from tallyho.session import build_session
     from tallyho.sources.sinks import read_extract, write_extract
 
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master)
     df = queries[args.query](spark, args.root)
     if args.explain:
         df.explain("formatted")

@@ -30,8 +30,12 @@ def month_end(ts) -> Column:
 
 
 def elapsed_days(start, end) -> Column:
-    """Whole 24-hour periods from ``start`` to ``end`` (10:00 to the next midnight is 0)."""
-    return F.timestamp_diff("DAY", col_of(start), col_of(end))
+    """Whole 24-hour periods from ``start`` to ``end`` (10:00 to the next midnight is 0).
+
+    Times are taken as written, so the session's time zone and its clock changes don't matter.
+    """
+    passed = col_of(end).cast("timestamp_ntz") - col_of(start).cast("timestamp_ntz")
+    return F.extract(F.lit("DAY"), passed).cast("bigint")
 
 
 def days_before(ts, days: int) -> Column:

@@ -88,7 +88,7 @@ def sales_kpis(orders: DataFrame, details: DataFrame, products: DataFrame,
     joined = per_order.join(header, "order_id", "inner")
     aggs = [
         F.count(F.lit(1)).alias("orders"),
-        F.sum("n_lines").cast("bigint").alias("lines"),
+        F.coalesce(F.sum("n_lines"), F.lit(0)).cast("bigint").alias("lines"),
         F.sum("n_units").cast("bigint").alias("units"),
         F.sum("revenue").cast("decimal(38,4)").alias("revenue"),
         F.sum("cost").cast("decimal(38,4)").alias("cost"),
@@ -120,11 +120,12 @@ def _priced_quantities(orders: DataFrame, details: DataFrame, products: DataFram
                 .join(header, "order_id", "inner")
                 .groupBy("order_month", "product_id", "unit_price", "unit_price_discount")
                 .agg(F.sum("order_qty").alias("units")))
-    units = F.col("units").cast("decimal(20,0)")
-    keep = (F.lit(1) - F.col("unit_price_discount")).cast("decimal(6,4)")
+    # 19 + 5 + 12 digits and two for carries: the product keeps all eight decimals within 38 digits.
+    units = F.col("units").cast("decimal(12,0)")
+    keep = (F.lit(1) - F.col("unit_price_discount")).cast("decimal(5,4)")
     return by_price.join(_products(products, "category", "standard_cost"), "product_id", "inner").select(
         "order_month", "product_id", "category", "units",
-        (units * F.col("unit_price") * keep).alias("net"),
+        (F.col("unit_price") * keep * units).alias("net"),
         (units * F.col("standard_cost")).alias("line_cost"))
 
 

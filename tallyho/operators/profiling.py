@@ -165,8 +165,13 @@ def histogram(df: DataFrame, col: str, bins: int = 2) -> DataFrame:
         "bin", "lo", "hi", (F.col("lo") + (F.col("bin") - 1) * F.col("w")).alias("low"),
         F.when(F.col("bin") == bins, F.col("hi"))
         .otherwise(F.col("lo") + F.col("bin") * F.col("w")).alias("high"))
-    binned = values.crossJoin(F.broadcast(ends)).select(
-        F.least(F.floor((F.col("v") - F.col("lo")) / F.col("w")) + 1, F.lit(bins)).cast("int").alias("bin"))
+    # Division may land one bin off when a value lies on an edge; the published edges decide.
+    guess = F.floor((F.col("v") - F.col("lo")) / F.col("w")) + 1
+    moved = (F.when(F.col("v") < F.col("lo") + (F.col("guess") - 1) * F.col("w"), F.col("guess") - 1)
+             .when(F.col("v") >= F.col("lo") + F.col("guess") * F.col("w"), F.col("guess") + 1)
+             .otherwise(F.col("guess")))
+    binned = values.crossJoin(F.broadcast(ends)).withColumn("guess", guess).select(
+        F.greatest(F.lit(1), F.least(moved, F.lit(bins))).cast("int").alias("bin"))
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
     # ``bins`` rows: bounded by the parameter.
     return (F.broadcast(edges).join(counts, "bin", "left")

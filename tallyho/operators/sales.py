@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyho.functions.columns import month_end, round_half_up, round_to_long
+from tallyho.functions.columns import elapsed_days, month_end, round_half_up, round_to_long
 from tallyho.functions.joins import bounded_broadcast
 
 MONTH_KEYS = ["order_month", "country_code", "region"]
@@ -181,3 +181,19 @@ def customer_retention(orders: DataFrame, territories: DataFrame) -> DataFrame:
         "country_code", "region", F.col("order_year").cast("int").alias("order_year"),
         "customers", "retained",
         (F.col("retained") / F.col("customers")).cast("double").alias("retention"))
+
+
+def fulfilment_times(orders: DataFrame, territories: DataFrame) -> DataFrame:
+    """Days from order to shipment per order month and territory, with the shares shipped and late.
+
+    Days are whole 24-hour periods; an order is late if it left after its due time.
+    """
+    places = territories.select("territory_id", "country_code", F.col("name").alias("region"))
+    rows = orders.select("territory_id", month_end("order_ts").alias("order_month"), "ship_ts", "due_ts",
+                         elapsed_days("order_ts", "ship_ts").alias("days"))
+    shipped = F.count("ship_ts")
+    return rows.join(bounded_broadcast(places, TERRITORY_BROADCAST_ROWS), "territory_id").groupBy(*MONTH_KEYS).agg(
+        F.count(F.lit(1)).alias("number_orders"), shipped.alias("shipped_orders"),
+        (shipped / F.count(F.lit(1))).alias("share_shipped"),
+        F.avg("days").alias("mean_days"), F.max("days").alias("max_days"),
+        F.try_divide(F.count_if(F.col("ship_ts") > F.col("due_ts")), shipped).alias("share_late"))

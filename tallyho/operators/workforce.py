@@ -59,3 +59,16 @@ def workforce_summary(snapshot: DataFrame, by=("department_name", "group_name"),
         aggs += [F.avg(F.col("vacation_hours").cast("double")).alias("mean_vacation_hours"),
                  F.avg(F.col("sick_leave_hours").cast("double")).alias("mean_sick_leave_hours")]
     return snapshot.groupBy(*by).agg(*aggs)
+
+
+def tenure_bands(snapshot: DataFrame, newest: DataFrame) -> DataFrame:
+    """Headcount, current headcount and mean pay per department and band of whole years since hire.
+
+    ``newest`` is one row with the date ``as_of`` to which everybody is measured,
+    leavers too, since no leaving date is known.
+    """
+    before_day = F.date_format("as_of", "MMdd") < F.date_format("hire_date", "MMdd")
+    years = F.year("as_of") - F.year("hire_date") - before_day.cast("int")
+    band = F.when(years < 2, "0-1").when(years < 5, "2-4").when(years < 10, "5-9").otherwise("10+")
+    dated = snapshot.crossJoin(F.broadcast(newest)).withColumn("tenure_band", band)
+    return workforce_summary(dated, ("department_name", "group_name", "tenure_band"), with_hours=False)

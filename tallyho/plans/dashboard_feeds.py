@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.operators import dashboards, rfm, workforce
-from tallyho.session import fresh_work_path, work_path
+from tallyho.session import fresh_work_path, source_key, work_path
 from tallyho.sources import Tables
 from tallyho.sources.sinks import (merge_by_key, publish_extracts, read_extract,
                                    write_extract, write_keyed_extract)
@@ -24,7 +24,7 @@ def sales_product_lines(spark: SparkSession, root: str) -> DataFrame:
     """Order-line fact with header totals and product cost and list price; published as an extract."""
     t = Tables(spark, root)
     lines = dashboards.sales_product_lines(t.order_header, t.order_detail, t.product)
-    path = work_path(spark, "extracts", "sales_product")
+    path = work_path(spark, "extracts", source_key(root), "sales_product")
     write_extract(lines, path)
     return read_extract(spark, path)
 
@@ -32,7 +32,7 @@ def sales_product_lines(spark: SparkSession, root: str) -> DataFrame:
 def sales_territories(spark: SparkSession, root: str) -> DataFrame:
     """Territory dimension for filtering sales by country; published as an extract."""
     terr = dashboards.sales_territories(Tables(spark, root).territory)
-    path = work_path(spark, "extracts", "sales_territory")
+    path = work_path(spark, "extracts", source_key(root), "sales_territory")
     write_extract(terr, path)
     return read_extract(spark, path)
 
@@ -75,7 +75,7 @@ def _snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def employee_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """HR feed: each employee with latest department, shift and pay; published as an extract."""
-    path = work_path(spark, "extracts", "employee")
+    path = work_path(spark, "extracts", source_key(root), "employee")
     write_extract(_snapshot(spark, root), path)
     return read_extract(spark, path)
 
@@ -91,6 +91,12 @@ def workforce_by_shift(spark: SparkSession, root: str) -> DataFrame:
                                        with_hours=False)
 
 
+def workforce_tenure_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Headcount, current headcount and mean pay per department and band of years since hire."""
+    newest = Tables(spark, root).employee.agg(F.max("modified_date").alias("as_of"))
+    return workforce.tenure_bands(_snapshot(spark, root), newest)
+
+
 def dashboard_extract_export(spark: SparkSession, root: str) -> DataFrame:
     """Publish the HR, sales product, sales territory and RFM feeds; report row counts read back."""
     t = Tables(spark, root)
@@ -102,27 +108,7 @@ def dashboard_extract_export(spark: SparkSession, root: str) -> DataFrame:
         "sales_territory": dashboards.sales_territories(t.territory),
         "rfm": segments,
     }
-    return publish_extracts(spark, extracts, work_path(spark, "extracts"))
-
-
-# Target size of one extract partition, and the number of months an order
-# history is assumed to span when sizing buckets per month.
-PARTITION_TARGET_BYTES = 1 << 30
-ASSUMED_MONTHS = 36
-
-
-def _buckets_per_month(lines: DataFrame) -> int:
-    """Hash buckets per month so that a partition holds about 1 GB of lines.
-
-    Uses the planner's size estimate of the line table (from file sizes; no
-    job runs), so small tables get one partition per month and a 100 TB
-    history gets thousands of buckets per month.
-    """
-    try:
-        size = int(lines._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        return 1
-    return max(1, -(-size // (ASSUMED_MONTHS * PARTITION_TARGET_BYTES)))
+    return publish_extracts(spark, extracts, work_path(spark, "exports", source_key(root)))
 
 
 def _order_partition(orders: DataFrame, buckets: int) -> DataFrame:
@@ -138,20 +124,23 @@ def _order_partition(orders: DataFrame, buckets: int) -> DataFrame:
 
 
 def sales_lines_incremental_merge(spark: SparkSession, root: str,
-                                  cutoff: dt.datetime = MERGE_CUTOFF) -> DataFrame:
+                                  cutoff: dt.datetime = MERGE_CUTOFF,
+                                  buckets_per_month: int = 1) -> DataFrame:
     """Build the sales product extract from orders modified up to ``cutoff``, then
     merge in, by order_id, the current lines of orders modified after it.
 
     The extract is partitioned by order month and order-id bucket, so the merge
-    rewrites only partitions that hold changed orders.  Rerunning the merge
+    rewrites only partitions that hold changed orders.  ``buckets_per_month``
+    splits a month's orders; choose it for partitions of about 1 GB when the
+    extract is first built and keep it for every merge into it, since it
+    decides where an order lies.  Rerunning the merge
     with the same changes leaves the extract unchanged, so an interrupted run
     can simply be repeated.  The result is the extract as read back.
     """
     t = Tables(spark, root)
     cut = F.lit(cutoff).cast("timestamp_ntz")
     header = t.order_header
-    buckets = _buckets_per_month(t.order_detail)
-    parts = _order_partition(header, buckets)
+    parts = _order_partition(header, buckets_per_month)
     target = fresh_work_path(spark, "incremental", "sales_product")
     staging = fresh_work_path(spark, "incremental", "staging")
     initial = dashboards.sales_product_lines(header.where(F.col("modified_ts") <= cut),
@@ -161,8 +150,8 @@ def sales_lines_incremental_merge(spark: SparkSession, root: str,
     changed_orders = header.where(F.col("modified_ts") > cut)
     changes = dashboards.sales_product_lines(changed_orders, t.order_detail, t.product)
     merge_by_key(spark, target, changes.join(parts, "order_id", "inner"), "order_id", staging,
-                 changed_keys=_order_partition(changed_orders, buckets), partition_col="_part")
-    return spark.read.parquet(target).select(*dashboards.LINE_COLUMNS)
+                 changed_keys=_order_partition(changed_orders, buckets_per_month), partition_col="_part")
+    return spark.read.schema(changes.schema).parquet(target).select(*dashboards.LINE_COLUMNS)
 
 
 def dashboard_measures(spark: SparkSession, root: str) -> DataFrame:
@@ -323,3 +312,15 @@ SELECT order_month, category, units, net_revenue, cost, net_revenue - cost AS pr
        CAST(net_revenue - cost AS DOUBLE) / nullif(CAST(net_revenue AS DOUBLE), 0) AS margin
 FROM m
 """
+
+WORKFORCE_TENURE_BANDS_SQL = f"""
+WITH s AS ({EMPLOYEE_SNAPSHOT_SQL}),
+y AS (SELECT s.*, datediff('year', s.hire_date, d.as_of)
+             - CASE WHEN strftime(d.as_of, '%m%d') < strftime(s.hire_date, '%m%d') THEN 1 ELSE 0 END AS years
+      FROM s CROSS JOIN (SELECT max(modified_date) AS as_of FROM employee) d)
+SELECT department_name, group_name,
+       CASE WHEN years < 2 THEN '0-1' WHEN years < 5 THEN '2-4' WHEN years < 10 THEN '5-9' ELSE '10+' END AS tenure_band,
+       count(*) AS headcount, count(*) FILTER (WHERE current_flag) AS current_headcount,
+       avg(CAST(rate AS DOUBLE)) AS mean_rate
+FROM y GROUP BY 1, 2, 3
+"""

@@ -41,6 +41,12 @@ def monthly_sales_ranked(spark: SparkSession, root: str, region: str = "France")
             .select(*sales.MONTHLY_COLUMNS, "sales_rank", "cumulative_sum"))
 
 
+def order_fulfilment_times(spark: SparkSession, root: str) -> DataFrame:
+    """Days from order to shipment per month and territory, with the shares shipped and shipped late."""
+    t = Tables(spark, root)
+    return sales.fulfilment_times(t.order_header, t.territory)
+
+
 def tax_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Mean tax rate and share of provinces with a rate per country (one entry per rate)."""
     return sales.tax_coverage(Tables(spark, root).province)
@@ -177,3 +183,14 @@ SELECT t.country_code, t.name AS region, CAST(r.order_year AS INTEGER) AS order_
        r.customers, r.retained, r.retained / r.customers AS retention
 FROM r JOIN territory t ON t.territory_id = r.territory_id
 """
+
+ORDER_FULFILMENT_TIMES_SQL = """
+SELECT last_day(CAST(o.order_ts AS DATE)) AS order_month, t.country_code, t.name AS region,
+       count(*) AS number_orders, count(o.ship_ts) AS shipped_orders,
+       count(o.ship_ts) / count(*) AS share_shipped,
+       avg(epoch_us(o.ship_ts - o.order_ts) // 86400000000) AS mean_days,
+       CAST(max(epoch_us(o.ship_ts - o.order_ts) // 86400000000) AS BIGINT) AS max_days,
+       count(*) FILTER (WHERE o.ship_ts > o.due_ts) / nullif(count(o.ship_ts), 0) AS share_late
+FROM order_header o JOIN territory t ON o.territory_id = t.territory_id
+GROUP BY 1, 2, 3
+"""

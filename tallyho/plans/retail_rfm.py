@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.operators import rfm
-from tallyho.session import fresh_work_path, shared_dir, work_path
+from tallyho.session import fresh_work_path, shared_dir, source_key, work_path
 from tallyho.sources import Tables
 from tallyho.sources.sinks import read_extract, write_extract
 
@@ -48,7 +48,7 @@ def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
 def rfm_segments(spark: SparkSession, root: str) -> DataFrame:
     """Dashboard feed: scores from approximate boundaries plus one of eleven segment
     names; published as the rfm extract and returned as read back."""
-    path = work_path(spark, "extracts", "rfm")
+    path = work_path(spark, "extracts", source_key(root), "rfm")
     write_extract(rfm.rfm_segments(_scores(spark, root, exact=False)), path)
     return read_extract(spark, path)
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.operators import cohort, evaluation, logistic, profiling
-from tallyho.session import work_path
+from tallyho.session import source_key, work_path
 from tallyho.sources import Tables
 from tallyho.sources.sinks import read_extract, write_extract
 
@@ -30,7 +30,7 @@ def load_complete_cohort(spark: SparkSession, root: str) -> tuple[DataFrame, int
     patients = Tables(spark, root).patient
     cohort.validate_binary(patients)
     dropped = cohort.count_incomplete(patients)
-    log.info("cohort: dropped %d incomplete rows", dropped)
+    log.warning("cohort: dropped %d incomplete rows", dropped)
     return cohort.complete_cases(patients), dropped
 
 
@@ -222,7 +222,7 @@ def risk_scoring_export(spark: SparkSession, root: str) -> DataFrame:
     """Score every complete record with the trained model and publish the scores table."""
     _, scored = _trained(spark, root)
     out = scored.select("patient_id", F.col("score").alias("probability"), "prediction")
-    path = work_path(spark, "extracts", "risk_scores")
+    path = work_path(spark, "extracts", source_key(root), "risk_scores")
     write_extract(out, path)
     return read_extract(spark, path)
 

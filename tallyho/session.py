@@ -8,6 +8,7 @@ running session; only a local session may fall back to a fresh scratch folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -18,18 +19,28 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Streaming state on disk rather than in the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "tallyho", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the library expects."""
-    builder = SparkSession.builder.master(master).appName(app_name)
-    for key, value in {**SESSION_DEFAULTS,
-                       "spark.sql.shuffle.partitions": str(shuffle_partitions),
-                       **(extra or {})}.items():
+    """Create (or reuse) a session with the settings the library expects.
+
+    The master and the number of shuffle partitions are only set when given, so
+    those of ``spark-submit``, the cluster or a running session stand.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
+    settings = {**SESSION_DEFAULTS, **(extra or {})}
+    if shuffle_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    for key, value in settings.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
@@ -90,6 +101,11 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "tallyho", *parts])
 
 
+def source_key(root: str) -> str:
+    """A short name for a folder of tables, so that results of different folders lie apart."""
+    return hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+
+
 def fresh_work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder that no earlier run has used."""
     return work_path(spark, *parts, uuid.uuid4().hex)
@@ -103,5 +119,5 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-__all__ = ["build_session", "cluster_settings", "shared_dir", "work_path", "fresh_work_path",
+__all__ = ["build_session", "cluster_settings", "shared_dir", "work_path", "fresh_work_path", "source_key",
            "path_exists"]

@@ -75,10 +75,9 @@ def merge_by_key(spark: SparkSession, target: str, changes: DataFrame, key,
     overwrite.  Rerunning with the same changes gives the same table, so an
     interrupted merge can simply be run again.  Key equality is NULL-safe.
 
-    Dynamic overwrite replaces only partitions that receive rows, so a
-    partition whose every row is removed (and that gains none) keeps its old
-    content.  The callers here only replace keys with rows or add rows, never
-    empty a partition.
+    Dynamic overwrite replaces only partitions that receive rows; a partition
+    that loses all of its rows is overwritten by an empty table.  Without
+    changed keys nothing is read or written.
     """
     keys = _key_list(key)
     source_keys = changed_keys if changed_keys is not None else changes
@@ -86,24 +85,31 @@ def merge_by_key(spark: SparkSession, target: str, changes: DataFrame, key,
     touched_keys = _with_partition(source_keys.select(*keys, *part_cols).distinct(), keys,
                                    buckets, partition_col)
     touched = touched_keys.select(partition_col).distinct()
-    current = spark.read.parquet(target)
+    if touched.isEmpty():
+        return
+    changed = _with_partition(changes, keys, buckets, partition_col)
+    current = spark.read.schema(changed.schema).parquet(target)
     cond = [current[k].eqNullSafe(touched_keys[k]) for k in keys] + [
         current[partition_col] == touched_keys[partition_col]]
     # The touched partitions are bounded by the table's partition count.
     kept = (current.join(F.broadcast(touched), partition_col, "left_semi")
             .join(touched_keys, cond, "left_anti"))
-    changed = _with_partition(changes, keys, buckets, partition_col)
     merged = kept.unionByName(changed.select(*current.columns))
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    staged = spark.read.parquet(staging)
+    # Rows of a partition meet in one task, which writes about one file for it.
+    merged.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+    staged = spark.read.schema(changed.schema).parquet(staging)
+    emptied = (current.join(F.broadcast(touched), partition_col, "left_semi").select(partition_col).distinct()
+               .join(staged.select(partition_col).distinct(), partition_col, "left_anti").collect())
     # Dynamic overwrite as a write option: only this write is affected, not the session.
-    (staged.select(*current.columns).write.mode("overwrite")
+    (staged.select(*current.columns).repartition(partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(target))
+    for row in emptied:
+        staged.drop(partition_col).limit(0).write.mode("overwrite").parquet(f"{target}/{partition_col}={row[0]}")
 
 
 def write_keyed_extract(df: DataFrame, path: str, key, buckets: int = 16,
                         partition_col: str = "_bucket") -> None:
     """Write a fresh keyed table partitioned by ``partition_col`` (a hash bucket
     of its key unless ``df`` already carries that column)."""
-    (_with_partition(df, _key_list(key), buckets, partition_col)
+    (_with_partition(df, _key_list(key), buckets, partition_col).repartition(partition_col)
      .write.mode("overwrite").partitionBy(partition_col).parquet(path))
