@@ -90,6 +90,12 @@ def _sample_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["doc_id", "label", "voters", "buckets"])
 
 
+def _list_items(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Row number and value of every item of a column of lists."""
+    lists = lists.combine_chunks()
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
+
+
 def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 50) -> np.ndarray:
     """Posterior probability of the toxic class for each row of a 0/1 vote matrix.
 
@@ -147,13 +153,13 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
-def train(buckets: list[list[int]], chance: np.ndarray, trust: np.ndarray, ridge: float = 0.005) -> ToxicityModel:
+def train(rows: np.ndarray, items: np.ndarray, chance: np.ndarray, trust: np.ndarray,
+          ridge: float = 0.005) -> ToxicityModel:
     """Logistic regression (Newton steps) on posterior labels over buckets that clearly go with toxicity.
 
-    ``trust`` weighs the rows: a guessed label counts less than a known one.
+    Text ``rows[i]`` has bucket ``items[i]``.  ``trust`` weighs the texts: a
+    guessed label counts less than a known one.
     """
-    rows = np.repeat(np.arange(len(buckets)), [len(b) for b in buckets])
-    items = np.concatenate([np.asarray(b, dtype=np.int64) for b in buckets])
     used = np.bincount(items, trust[rows], minlength=BUCKETS)
     toxic = np.bincount(items, (trust * chance)[rows], minlength=BUCKETS)
     share = np.clip(trust @ chance / trust.sum(), 1e-3, 1 - 1e-3)
@@ -163,7 +169,7 @@ def train(buckets: list[list[int]], chance: np.ndarray, trust: np.ndarray, ridge
     columns = np.full(BUCKETS, -1)
     columns[chosen] = np.arange(len(chosen))
     keep = columns[items] >= 0
-    seen = np.zeros((len(buckets), len(chosen) + 1))
+    seen = np.zeros((len(chance), len(chosen) + 1))
     seen[rows[keep], columns[items[keep]]] = 1
     seen[:, -1] = 1
     weights = np.append(np.zeros(len(chosen)), np.log(share / (1 - share)))
@@ -206,13 +212,12 @@ def score_toxicity(docs: DataFrame, training: DataFrame, labels: DataFrame) -> D
     picked = training.select("doc_id", "text").join(F.broadcast(known), "doc_id", "left").where(
         F.col("label").isNotNull() | (chance * training.count() < SAMPLE_DOCS))
     seen = picked.select("doc_id", "label", "text").mapInArrow(
-        _sample_rows, "doc_id long, label int, voters array<int>, buckets array<int>").collect()
-    if not seen:
+        _sample_rows, "doc_id long, label int, voters array<int>, buckets array<int>").toArrow().sort_by("doc_id")
+    if not len(seen):
         return docs.select("doc_id", F.lit(0.0).alias("score"))
-    seen.sort(key=lambda r: (r.doc_id, r.buckets))
+    voter_of, voters = _list_items(seen["voters"])
     votes = np.zeros((len(seen), N_VOTERS))
-    for row, r in enumerate(seen):
-        votes[row, r.voters] = 1
-    given = np.array([-1 if r.label is None else r.label for r in seen])
-    model = train([r.buckets for r in seen], label_model(votes, given), np.where(given < 0, GUESS_WEIGHT, 1.0))
+    votes[voter_of, voters] = 1
+    given = seen["label"].fill_null(-1).to_numpy()
+    model = train(*_list_items(seen["buckets"]), label_model(votes, given), np.where(given < 0, GUESS_WEIGHT, 1.0))
     return docs.select("doc_id", "text").mapInArrow(_scores(model), "doc_id long, score double")
