@@ -21,11 +21,14 @@ from tallyho.llm.words import Words, full_windows, join_hashes, mix, window_hash
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 4
-#: Places of a band's leaders in each round; later rounds take new ones.
-LEADERS = ((0, 1), (0, 4), (4, 16))
+#: Places of a band's leaders in the rounds that join most of a large group at little cost.
+LEADERS = ((0, 1), (0, 4))
+#: Members of one band that a task compares with the texts outside the band's largest class.
+MEMBERS_PER_TASK = 1000
 #: Of 64 one-bit signature components, those that may differ between candidates.  At a similarity of
 #: 0.8 about 6 differ, and more than 16 in one pair of some ten thousand.
 MOST_DIFFERENT_BITS = 16
+PARITY_LONGS = 16
 
 _ID_BITS = 48
 _ID_MASK = np.uint64((1 << _ID_BITS) - 1)
@@ -86,8 +89,27 @@ def bag_signatures(texts: np.ndarray, ids: np.ndarray, weights: np.ndarray, n_te
     return signature.reshape(n_texts, size)
 
 
+def _bag_items(texts: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """A 32-bit id for every run of sorted bags, where the n-th repeat of a run has its own id."""
+    start = np.concatenate([[True], (ids[1:] != ids[:-1]) | (texts[1:] != texts[:-1])])[:len(ids)]
+    place = np.arange(len(ids))
+    repeat = (place - np.maximum.accumulate(np.where(start, place, 0))).astype(np.uint64)
+    return (join_hashes(ids, repeat) >> np.uint64(32)).astype(np.uint32)
+
+
+def _parities(texts: np.ndarray, items: np.ndarray, n_texts: int) -> np.ndarray:
+    """Per text, for each of 1024 cells, whether an odd number of its items falls there.
+
+    An item that only one of two texts has changes one cell, so two texts
+    differ in at least as many items as cells.
+    """
+    cells = 64 * PARITY_LONGS
+    odd = np.bincount(texts * cells + items % cells, minlength=n_texts * cells) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(n_texts, PARITY_LONGS)
+
+
 def _signature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, digest, n_runs, bits, bands) for texts that have words."""
+    """(doc_id, digest, n_runs, bits, parity, bands) for texts that have words."""
     for batch in batches:
         for at, to, words in word_chunks(batch.column("text"), lower=True):
             texts, ids = _sorted_bags(words)
@@ -105,24 +127,22 @@ def _signature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             # Texts of the same words in the same order are copies: their digests are equal.
             place = (np.arange(len(words.start)) - np.repeat(words.first[:-1], words.counts)).astype(np.uint64)
             digest = np.add.reduceat(join_hashes(words.hashes(), place), words.first[full])
-            lists = pa.ListArray.from_arrays(
-                pa.array(np.arange(len(full) + 1, dtype=np.int32) * BANDS), pa.array(bands[full].view(np.int64).ravel()))
+            parity = _parities(texts, _bag_items(texts, ids), to - at)
+            lists = [pa.ListArray.from_arrays(pa.array(np.arange(len(full) + 1, dtype=np.int32) * x.shape[1]),
+                                              pa.array(x[full].view(np.int64).ravel())) for x in (parity, bands)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id")[at:to].take(pa.array(full)), pa.array(digest.view(np.int64)),
                  pa.array(np.bincount(texts, minlength=to - at)[full]),
-                 pa.array(np.bitwise_or.reduce(bits, axis=1)[full].view(np.int64)), lists],
-                ["doc_id", "digest", "n_runs", "bits", "bands"])
+                 pa.array(np.bitwise_or.reduce(bits, axis=1)[full].view(np.int64)), *lists],
+                ["doc_id", "digest", "n_runs", "bits", "parity", "bands"])
 
 
 def _bag_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, bag): 32-bit ids of the text's runs, where the n-th repeat of a run has its own id."""
+    """(doc_id, bag): the ids of the text's runs."""
     for batch in batches:
         for at, to, words in word_chunks(batch.column("text"), lower=True):
             texts, ids = _sorted_bags(words)
-            start = np.concatenate([[True], (ids[1:] != ids[:-1]) | (texts[1:] != texts[:-1])])[:len(ids)]
-            place = np.arange(len(ids))
-            repeat = (place - np.maximum.accumulate(np.where(start, place, 0))).astype(np.uint64)
-            items = (join_hashes(ids, repeat) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            items = _bag_items(texts, ids).view(np.int32)
             borders = np.searchsorted(texts, np.arange(to - at + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id")[at:to], pa.ListArray.from_arrays(pa.array(borders), pa.array(items))],
@@ -160,19 +180,52 @@ def _verified(pairs: DataFrame, bags: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(common >= SIMILARITY * either).select("a", "b")
 
 
+def _candidates(members: DataFrame, others: DataFrame, on: list[str]) -> DataFrame:
+    """Pairs (a, b) from different classes whose sizes, parities and signature bits allow the similarity."""
+    fields = ["doc_id", "class_id", "n_runs", "bits", "parity"]
+    others = others.select(*on, *[F.col(x).alias(f"other_{x}") for x in fields])
+    cells = sum(F.bit_count(F.get("parity", F.lit(i)).bitwiseXOR(F.get("other_parity", F.lit(i))))
+                for i in range(PARITY_LONGS))
+    both = F.col("n_runs") + F.col("other_n_runs")
+    return (members.join(others, on).where("class_id <> other_class_id")
+            .where(F.least("n_runs", "other_n_runs") >= SIMILARITY * F.greatest("n_runs", "other_n_runs"))
+            .where(cells <= (1 - SIMILARITY) / (1 + SIMILARITY) * both + 1e-6)
+            .where(F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits"))) <= MOST_DIFFERENT_BITS)
+            .select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b"))
+            .distinct())
+
+
+def _open_pairs(shared: DataFrame) -> DataFrame:
+    """Candidates among all pairs of a band that are still in different classes.
+
+    At least one text of such a pair lies outside the band's largest class, so
+    only those texts meet the whole band, which is dealt to several tasks.
+    """
+    largest = shared.groupBy("band", "class_id").count().groupBy("band").agg(
+        F.max_by("class_id", F.struct("count", "class_id")).alias("largest"),
+        F.ceil(F.sum("count") / MEMBERS_PER_TASK).cast("int").alias("parts"),
+        F.count("*").alias("classes")).where("classes > 1")
+    members = shared.join(largest, "band")
+    outside = members.where("class_id <> largest").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    members = members.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
+    return _candidates(members, outside, ["band", "part"])
+
+
 def _links(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     """Verified links (a, b) that join different texts found in one band to their class.
 
     In each band every text is first compared with the text that meets most
-    others, the centre of a group of edited copies.  Texts that this leaves in
-    another class than part of their band are then compared with further
-    members of each of their bands, picked by a hash of band and document.
+    others, the centre of a group of edited copies, then with a few members
+    picked by a hash of band and document.  That joins most of a large group
+    without comparing all its pairs.  A last round compares whatever pairs of a
+    band are still in different classes, so no link between classes is missed.
     """
-    members = distinct.select("doc_id", "n_runs", "bits", F.explode("bands").alias("band"))
+    members = distinct.select("doc_id", F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     shared = members.join(sizes, "band").checkpoint()
     meets = shared.groupBy("doc_id").agg(F.sum("n").alias("meets"))
-    shared = shared.drop("n").join(meets, "doc_id").withColumn("class_id", F.col("doc_id")).checkpoint()
+    marks = distinct.drop("bands", "digest").join(meets, "doc_id").withColumn("class_id", F.col("doc_id"))
+    shared = shared.drop("n").join(marks, "doc_id").checkpoint()
     bags = texts.join(meets.select("doc_id"), "doc_id", "left_semi").mapInArrow(
         _bag_rows, "doc_id long, bag array<int>").dropDuplicates(["doc_id"]).checkpoint()
     links = None
@@ -180,19 +233,13 @@ def _links(texts: DataFrame, distinct: DataFrame) -> DataFrame:
         order = F.desc("meets") if links is None else F.xxhash64("band", "doc_id")
         first = Window.partitionBy("band").orderBy(order, "doc_id")
         led = shared.withColumn("place", F.row_number().over(first)).where(F.col("place") <= leaders).where(
-            F.col("place") > done).select(
-            "band", F.col("doc_id").alias("leader"), F.col("n_runs").alias("leader_runs"),
-            F.col("bits").alias("leader_bits"), F.col("class_id").alias("leader_class"))
-        pairs = shared.join(led, "band").where("class_id <> leader_class").where(
-            F.least("n_runs", "leader_runs") >= SIMILARITY * F.greatest("n_runs", "leader_runs")).where(
-            F.bit_count(F.col("bits").bitwiseXOR(F.col("leader_bits"))) <= MOST_DIFFERENT_BITS)
-        found = _verified(pairs.select(F.least("doc_id", "leader").alias("a"),
-                                       F.greatest("doc_id", "leader").alias("b")).distinct(), bags)
+            F.col("place") > done)
+        found = _verified(_candidates(shared, led, ["band"]), bags)
         links = (found if links is None else links.unionAll(found)).checkpoint()
         classes = connected_classes(links).withColumnRenamed("class_id", "joined")
-        shared = shared.join(classes, "doc_id", "left").withColumn(
+        shared = shared.drop("class_id").join(classes, "doc_id", "left").withColumn(
             "class_id", F.coalesce("joined", "doc_id")).drop("joined").checkpoint()
-    return links
+    return links.unionAll(_verified(_open_pairs(shared), bags)).checkpoint()
 
 
 def near_copy_classes(docs: DataFrame) -> DataFrame:
@@ -209,7 +256,8 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     signed = texts.mapInArrow(
-        _signature_rows, "doc_id long, digest long, n_runs long, bits long, bands array<long>").checkpoint()
+        _signature_rows, "doc_id long, digest long, n_runs long, bits long, "
+        "parity array<long>, bands array<long>").checkpoint()
     first = signed.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     copies = signed.select("doc_id", "digest").join(first, "digest").select("doc_id", "first_id")
     distinct = signed.join(first, (signed.digest == first.digest) & (signed.doc_id == first.first_id),
