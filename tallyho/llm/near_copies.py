@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyho.llm.words import Words, full_windows, join_hashes, mix, window_hashes, word_chunks
+from tallyho.session import fresh_work_path
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -149,6 +150,19 @@ def _bag_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "bag"])
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """The rows written to the shared folder and read again.
+
+    Unlike a checkpoint, files have a known size.  A checkpoint keeps the
+    planner's estimate, which every join multiplies: over many rounds it grows
+    until planning never ends.
+    """
+    spark = rows.sparkSession
+    path = fresh_work_path(spark, "near_copies")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def connected_classes(links: DataFrame) -> DataFrame:
     """(doc_id, class_id) for every document in ``links(a, b)``; the class id is its smallest member.
 
@@ -156,16 +170,17 @@ def connected_classes(links: DataFrame) -> DataFrame:
     label's own label, so long chains shorten by half or more a round.
     """
     edges = links.select(F.col("a").alias("doc_id"), F.col("b").alias("other")).unionAll(
-        links.select(F.col("b"), F.col("a"))).distinct().checkpoint()
-    labels = edges.groupBy("doc_id").agg(F.min("other").alias("least")).select(
-        "doc_id", F.least("doc_id", "least").alias("class_id")).checkpoint()
+        links.select(F.col("b"), F.col("a"))).distinct()
+    edges = _stored(edges)
+    labels = _stored(edges.groupBy("doc_id").agg(F.min("other").alias("least")).select(
+        "doc_id", F.least("doc_id", "least").alias("class_id")))
     while True:
         of = labels.select(F.col("doc_id").alias("other"), F.col("class_id").alias("next"))
         nearest = edges.join(of, "other").groupBy("doc_id").agg(F.min("next").alias("near"))
         moved = labels.join(nearest, "doc_id").select(
             "doc_id", F.col("class_id").alias("was"), F.least("class_id", "near").alias("other"))
-        labels = moved.join(of, "other").select(
-            "doc_id", "was", F.least("other", "next").alias("class_id")).checkpoint()
+        labels = _stored(moved.join(of, "other").select(
+            "doc_id", "was", F.least("other", "next").alias("class_id")))
         if labels.where("class_id < was").isEmpty():
             return labels.select("doc_id", "class_id")
         labels = labels.drop("was")
@@ -222,12 +237,12 @@ def _links(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     """
     members = distinct.select("doc_id", F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    shared = members.join(sizes, "band").checkpoint()
+    shared = _stored(members.join(sizes, "band"))
     meets = shared.groupBy("doc_id").agg(F.sum("n").alias("meets"))
     marks = distinct.drop("bands", "digest").join(meets, "doc_id").withColumn("class_id", F.col("doc_id"))
-    shared = shared.drop("n").join(marks, "doc_id").checkpoint()
-    bags = texts.join(meets.select("doc_id"), "doc_id", "left_semi").mapInArrow(
-        _bag_rows, "doc_id long, bag array<int>").dropDuplicates(["doc_id"]).checkpoint()
+    shared = _stored(shared.drop("n").join(marks, "doc_id"))
+    bags = _stored(texts.join(meets.select("doc_id"), "doc_id", "left_semi").mapInArrow(
+        _bag_rows, "doc_id long, bag array<int>").dropDuplicates(["doc_id"]))
     links = None
     for done, leaders in LEADERS:
         order = F.desc("meets") if links is None else F.xxhash64("band", "doc_id")
@@ -235,11 +250,11 @@ def _links(texts: DataFrame, distinct: DataFrame) -> DataFrame:
         led = shared.withColumn("place", F.row_number().over(first)).where(F.col("place") <= leaders).where(
             F.col("place") > done)
         found = _verified(_candidates(shared, led, ["band"]), bags)
-        links = (found if links is None else links.unionAll(found)).checkpoint()
+        links = _stored(found if links is None else links.unionAll(found))
         classes = connected_classes(links).withColumnRenamed("class_id", "joined")
-        shared = shared.drop("class_id").join(classes, "doc_id", "left").withColumn(
-            "class_id", F.coalesce("joined", "doc_id")).drop("joined").checkpoint()
-    return links.unionAll(_verified(_open_pairs(shared), bags)).checkpoint()
+        shared = _stored(shared.drop("class_id").join(classes, "doc_id", "left").withColumn(
+            "class_id", F.coalesce("joined", "doc_id")).drop("joined"))
+    return _stored(links.unionAll(_verified(_open_pairs(shared), bags)))
 
 
 def near_copy_classes(docs: DataFrame) -> DataFrame:
@@ -255,9 +270,8 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     Banding finds a pair of similarity 0.8 with a probability above 0.999.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    signed = texts.mapInArrow(
-        _signature_rows, "doc_id long, digest long, n_runs long, bits long, "
-        "parity array<long>, bands array<long>").checkpoint()
+    signed = _stored(texts.mapInArrow(
+        _signature_rows, "doc_id long, digest long, n_runs long, bits long, parity array<long>, bands array<long>"))
     first = signed.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     copies = signed.select("doc_id", "digest").join(first, "digest").select("doc_id", "first_id")
     distinct = signed.join(first, (signed.digest == first.digest) & (signed.doc_id == first.first_id),
