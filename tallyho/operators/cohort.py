@@ -68,15 +68,16 @@ def with_log_features(df: DataFrame, cols: list[str] = LOG_SOURCES) -> DataFrame
     return df.select("*", *log_columns(cols))
 
 
-def one_hot(df: DataFrame, col: str, id_col: str = "patient_id", max_levels: int = 1000) -> DataFrame:
+def one_hot(df: DataFrame, col: str, id_col: str = "patient_id", max_levels: int | None = None) -> DataFrame:
     """Indicator columns ``<col>_<v>`` for every non-NULL level but the smallest.
 
-    Levels are read with one distinct aggregation (bounded by ``max_levels``);
-    all indicators are NULL where the value is NULL.
+    Levels are read with one distinct aggregation; all indicators are NULL
+    where the value is NULL.  With ``max_levels``, a column of more levels is
+    an error.
     """
-    levels = [r[0] for r in df.where(F.col(col).isNotNull()).select(col).distinct()
-              .orderBy(col).limit(max_levels + 1).collect()]
-    if len(levels) > max_levels:
+    distinct = df.where(F.col(col).isNotNull()).select(col).distinct().orderBy(col)
+    levels = [r[0] for r in (distinct if max_levels is None else distinct.limit(max_levels + 1)).collect()]
+    if max_levels is not None and len(levels) > max_levels:
         raise ValueError(f"{col} has more than {max_levels} levels")
     names = [f"{col}_{v}" for v in levels[1:]]
     clash = set(names) & set(df.columns)

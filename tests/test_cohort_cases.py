@@ -40,3 +40,10 @@ def test_scaler_uses_population_deviation_and_unit_scale_for_constants(spark):
     assert scaler.means == (2.0, 5.0) and scaler.scales == (1.0, 1.0)
     scaled = scaler.transform(df).collect()
     assert sorted(r["a"] for r in scaled) == [-1.0, 1.0] and {r["b"] for r in scaled} == {0.0}
+
+
+def test_one_hot_limits_levels_only_on_request(spark):
+    rows = spark.range(1005).selectExpr("id as patient_id", "id as ward")
+    assert len(cohort.one_hot(rows, "ward").columns) == 1005
+    with pytest.raises(ValueError, match="more than 3 levels"):
+        cohort.one_hot(rows, "ward", max_levels=3)
