@@ -4,115 +4,64 @@ A window ordered over a whole table (``Window.orderBy(x)`` with no partition)
 runs in one task, and ``percentile_disc`` keeps every distinct value of a group
 in one aggregation buffer.  Neither survives a table of billions of rows.
 
-The helpers here split the ordering into buckets instead:
-
-1. ``percentile_approx`` picks ``B - 1`` split points per group (a mergeable
-   sketch; only ``B`` values per group reach the driver).
-2. Each row gets its bucket from a balanced tree of comparisons against those
-   literal splits, so the bucket is deterministic across recomputation.
-3. Per-bucket totals (at most ``groups x B`` rows) give each bucket's offset.
-4. A window partitioned by (group, bucket) adds the running sum inside the
+The helpers here let Spark range-partition the rows by (group, value) instead:
+
+1. Each partition then holds a contiguous range, so its number serves as the
+   bucket.  The rows are checkpointed once: the bounds come from a sample, and a
+   recomputed task must not see others.
+2. Per-bucket totals (at most ``groups + partitions`` rows) give each bucket's
+   offset.
+3. A window partitioned by (group, bucket) adds the running sum inside the
    bucket to the offset.
 
-Every step is distributed; the only single-task work is over the bucket table.
+Tasks shrink as partitions are added, whatever the number and size of groups.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyho.functions.columns import col_of
-
-DEFAULT_BUCKETS = 64
-MAX_GROUPS = 256
-
-
-def _bucket_tree(value: Column, splits: list, base: int = 0) -> Column:
-    """Number of ``splits`` that are <= value, as a binary tree of comparisons."""
-    if not splits:
-        return F.lit(base)
-    mid = len(splits) // 2
-    return F.when(value < F.lit(splits[mid]), _bucket_tree(value, splits[:mid], base)).otherwise(
-        _bucket_tree(value, splits[mid + 1:], base + mid + 1))
-
-
-# Upper bound on split literals across all groups: the bucket expression is a
-# tree of comparisons against them, and it must stay small enough for code
-# generation however many shuffle partitions a cluster uses.
-MAX_SPLIT_LITERALS = 2048
-
-
-def _bucket_count(df: DataFrame, groups: int = 1) -> int:
-    """Buckets per group: the shuffle parallelism, within the literal budget."""
-    try:
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    except Exception:
-        n = DEFAULT_BUCKETS
-    return max(4, min(n, MAX_SPLIT_LITERALS // max(1, groups)))
+from tallyho.session import shared_dir
 
 
 def cumulative_sums(df: DataFrame, order_col: str, weights: list[str],
-                    group_cols: tuple[str, ...] = (), buckets: int | None = None,
-                    accuracy: int = 10_000) -> DataFrame:
+                    group_cols: tuple[str, ...] = (), buckets: int | None = None) -> DataFrame:
     """Add ``cum_<w>`` (sum of ``w`` over rows of the group whose ``order_col``
     is <= this row's, ties included) and ``total_<w>`` for each weight column.
 
-    ``order_col`` must be non-NULL.  Rows are typically pre-aggregated to one
-    per distinct order value, which also removes skew from repeated values.
+    ``order_col`` must be non-NULL; a NULL group is a group of its own.  Rows
+    are typically pre-aggregated to one per distinct order value, which also
+    removes skew from repeated values.  ``buckets`` defaults to the session's
+    shuffle partitions.
     """
-    groups = list(group_cols)
-    value = F.col(order_col)
-    if groups:
-        n_groups = df.select(*groups).distinct().limit(MAX_GROUPS + 1).count()
-        if n_groups > MAX_GROUPS:
-            raise ValueError(f"too many groups for bucketed ranking: more than {MAX_GROUPS}")
-    else:
-        n_groups = 1
-    b = buckets or _bucket_count(df, n_groups)
-    probs = [i / b for i in range(1, b)]
-
-    split_frame = (df.groupBy(*groups) if groups else df.groupBy())
-    split_rows = split_frame.agg(F.percentile_approx(value, probs, accuracy).alias("_splits")).collect()
-
-    if groups:
-        bucket = None
-        for row in split_rows:
-            splits = sorted(set(row["_splits"] or []))
-            match = None
-            for g in groups:
-                cond = F.col(g).eqNullSafe(F.lit(row[g]))
-                match = cond if match is None else (match & cond)
-            tree = _bucket_tree(value, splits)
-            bucket = F.when(match, tree) if bucket is None else bucket.when(match, tree)
-        bucket = bucket.otherwise(F.lit(0)) if bucket is not None else F.lit(0)
-    else:
-        splits = sorted(set(split_rows[0]["_splits"] or [])) if split_rows else []
-        bucket = _bucket_tree(value, splits)
-
-    bucketed = df.withColumn("_bucket", bucket)
-    keys = groups + ["_bucket"]
+    shared_dir(df.sparkSession)  # gives a local session its checkpoint folder
+    order = [*group_cols, order_col]
+    ranged = df.repartitionByRange(*order) if buckets is None else df.repartitionByRange(buckets, *order)
+    bucketed = ranged.withColumn("_bucket", F.spark_partition_id()).checkpoint()
+
+    keys = [*group_cols, "_bucket"]
     per_bucket = bucketed.groupBy(*keys).agg(*[F.sum(w).alias(f"_bt_{w}") for w in weights])
-    part = groups if groups else [F.lit(0)]
-    before = Window.partitionBy(*part).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*part)
+    whole = Window.partitionBy(*(group_cols or [F.lit(0)]))
+    before = whole.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
-        *keys,
+        *[F.col(k).alias(f"_at_{k}") for k in keys],
         *[F.coalesce(F.sum(f"_bt_{w}").over(before), F.lit(0)).alias(f"_off_{w}") for w in weights],
         *[F.sum(f"_bt_{w}").over(whole).alias(f"total_{w}") for w in weights],
     )
-    # At most groups x buckets rows: a bounded broadcast by construction.
-    joined = bucketed.join(F.broadcast(offsets), on=keys, how="inner")
-    running = Window.partitionBy(*keys).orderBy(value).rangeBetween(
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_at_{k}")) for k in keys])
+    running = Window.partitionBy(*keys).orderBy(order_col).rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
-    out = joined.select(
-        *[c for c in df.columns],
+    return bucketed.join(offsets, same).select(
+        *df.columns,
         *[(F.col(f"_off_{w}") + F.sum(w).over(running)).alias(f"cum_{w}") for w in weights],
         *[F.col(f"total_{w}") for w in weights],
     )
-    return out
 
 
 def _fraction(p) -> Fraction:

@@ -78,9 +78,16 @@ def newton_fit(df: DataFrame, features: list[str], label: str, fit_intercept: bo
     no finite optimum is reached.
     """
     k = len(features) + (1 if fit_intercept else 0)
-    data = df.select(*[F.col(f).cast("double").alias(f) for f in features],
-                     F.col(label).cast("double").alias(label)).persist(StorageLevel.MEMORY_AND_DISK)
+    stored = df.select(*[F.col(f).cast("double").alias(f) for f in features],
+                       F.col(label).cast("double").alias(label)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # Without a penalty a feature's unit only scales its coefficient.  The fit runs on
+        # features of size one, so that its checks mean the same in any unit.
+        size = np.ones(k)
+        if penalty == 0.0:
+            squares = stored.agg(*[F.avg(F.col(f) * F.col(f)).alias(f) for f in features]).first()
+            size[:len(features)] = [math.sqrt(s) if s else 1.0 for s in squares]
+        data = stored.select(*[(F.col(f) / F.lit(float(s))).alias(f) for f, s in zip(features, size)], label)
         beta = np.zeros(k)
         pen = np.eye(k) * penalty
 
@@ -125,12 +132,13 @@ def newton_fit(df: DataFrame, features: list[str], label: str, fit_intercept: bo
         if penalty == 0.0:
             if np.linalg.cond(h) > 1e12 or np.max(np.abs(beta)) > 1e4:
                 raise FitError("the maximum-likelihood optimum does not exist (separation)")
+        beta, h = beta / size, h * np.outer(size, size)
         weights = tuple(float(b) for b in beta[:len(features)])
         intercept = float(beta[-1]) if fit_intercept else None
         return LogisticModel(tuple(features), weights, intercept, n, ll, ysum / n,
                              tuple(tuple(float(v) for v in r) for r in h), it, scaler)
     finally:
-        data.unpersist()
+        stored.unpersist()
 
 
 def fit_penalised(df: DataFrame, features: list[str], label: str, scaler: Scaler,

@@ -55,6 +55,15 @@ def test_unpenalised_inference_matches_numpy(spark):
     assert math.isclose(r["ci_high"] - r["coef"], 1.959964 * r["std_err"], rel_tol=1e-12)
 
 
+def test_unpenalised_fit_in_any_unit(spark):
+    df, _, _ = _data(spark)
+    model = logistic.fit_unpenalised(df, ["a", "b", "c"], "y")
+    small = logistic.fit_unpenalised(df.withColumn("a", df.a * 1e-6), ["a", "b", "c"], "y")
+    assert np.allclose(np.array(small.coef) * [1e-6, 1, 1], model.coef, rtol=1e-9)
+    z = [[r["z"] for r in logistic.inference_table(spark, m).collect()] for m in (model, small)]
+    assert np.allclose(*z, rtol=1e-6)
+
+
 def test_separated_data_fails(spark):
     rows = [(float(i), int(i > 5)) for i in range(12)]
     df = spark.createDataFrame(rows, "a double, y int")

@@ -25,3 +25,20 @@ def test_running_sums_with_ties_and_groups(spark):
            for r in cumulative_sums(df, "k", ["w"], ("g",), buckets=2).collect()}
     assert got[("a", 2, 2)] == (6, 10) and got[("a", 2, 3)] == (6, 10)
     assert got[("a", 5, 4)] == (10, 10) and got[("b", 1, 10)] == (10, 10)
+
+
+def test_many_groups_and_a_null_group(spark):
+    rows = [(None if g == 0 else g, float(v * (g + 1))) for g in range(300) for v in range(5)]
+    df = spark.createDataFrame(rows, "g int, x double")
+    got = {r["g"]: r for r in exact_quantiles(df, "x", {"d": 0.5}, {"q": 0.6}, ("g",)).collect()}
+    assert len(got) == 300
+    for g in range(300):
+        r = got[g or None]
+        xs = np.arange(5.0) * (g + 1)
+        assert r["n"] == 5 and r["d"] == xs[2]
+        assert np.isclose(r["q"], np.percentile(xs, 60))
+
+
+def test_no_rows(spark):
+    r = exact_quantiles(spark.createDataFrame([], "x double"), "x", {"d": 0.5}).collect()
+    assert [x["d"] for x in r] == [None]
