@@ -22,7 +22,7 @@ from tallyho.llm.words import text_buffers
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8
-WINDOWS_AT_ONCE = 256
+WINDOWS_AT_ONCE = 128
 DOCS_PER_LANGUAGE, WINDOWS_PER_DOC = 400, 2
 UNKNOWN = "und"
 
@@ -39,14 +39,16 @@ class ByteConvNet:
     def features(self, windows: np.ndarray, places: bool = False):
         """Largest answers per window and, on request, where each filter gave it."""
         most, where = [], []
+        # One row per place: the largest answers are then taken over whole rows, several times faster.
+        data = np.ascontiguousarray(windows.T).astype(np.intp)
         for table in self.filters:
-            span = windows.shape[1] - len(table) + 1
-            answers = table[0][windows[:, :span]]
+            span = len(data) - len(table) + 1
+            answers = table[0].take(data[:span], axis=0)
             for k in range(1, len(table)):
-                answers += table[k][windows[:, k:k + span]]
-            most.append(answers.max(axis=1))
+                answers += table[k].take(data[k:k + span], axis=0)
+            most.append(answers.max(axis=0))
             if places:
-                where.append(answers.argmax(axis=1))
+                where.append(answers.argmax(axis=0))
         return (np.concatenate(most, axis=1), where) if places else np.concatenate(most, axis=1)
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
