@@ -4,48 +4,55 @@ Each source's documents are shuffled and cut into blocks.  Under Pfair
 scheduling block j of a source with share w may start at slot floor(j / w) and
 must be done by slot ceil((j + 1) / w); giving each slot to the released block
 with the earliest deadline keeps every source less than one block from its
-share.  Shares are whole slots of a period, so the schedule repeats and one
-period of it, a list whose length is a parameter, serves any number of blocks.
+share.  Releases and deadlines come from the exact weights, so this holds for
+any number of sources and blocks.  The driver holds one number per block.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
+from fractions import Fraction
+from heapq import heappop, heappush
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyho.functions.joins import bounded_broadcast
 
-PERIOD = 1000
 BLOCK_DOCS = 16
 DOCS_PER_BUCKET = 5_000
+MAX_BROADCAST_BUCKETS = 20_000
 
 
-def whole_slots(weights: Mapping[str, float], period: int) -> dict[str, int]:
-    """Share ``period`` slots out by weight (largest remainders), at least one for each source."""
-    period = max(period, len(weights))
-    total = sum(weights.values())
-    exact = {s: w / total * period for s, w in weights.items()}
-    slots = {s: max(1, int(x)) for s, x in exact.items()}
-    by_need = sorted(slots, key=lambda s: (slots[s] - exact[s], s))
-    while (left := period - sum(slots.values())) > 0:
-        for s in by_need[:left]:
-            slots[s] += 1
-    while sum(slots.values()) > period:
-        slots[max(slots, key=lambda s: (slots[s] > 1, slots[s] - exact[s], s))] -= 1
-    return slots
-
-
-def pfair_period(slots: Mapping[str, int]) -> dict[str, list[int]]:
-    """The slots of one period that each source gets, by earliest deadline among released blocks."""
-    period = sum(slots.values())
-    given: dict[str, list[int]] = {s: [] for s in slots}
-    for slot in range(period):
-        released = [s for s in slots if len(given[s]) < slots[s] and len(given[s]) * period // slots[s] <= slot]
-        due = min(released, key=lambda s: (-(-(len(given[s]) + 1) * period // slots[s]), s))
-        given[due].append(slot)
-    return given
+def block_slots(weights: Mapping[str, float], blocks: Mapping[str, int]) -> dict[str, np.ndarray]:
+    """The slots of each source's blocks, by earliest deadline among released blocks.
+
+    Weights are positive, in any unit.  Once a source has run out, the others
+    go on at their own rates and close the gaps.
+    """
+    names, exact = list(blocks), [Fraction(weights[s]) for s in blocks]
+    unit = math.lcm(*(w.denominator for w in exact))
+    parts = [int(w * unit) for w in exact]
+    whole, left = sum(parts), [blocks[s] for s in names]
+    slots = [np.empty(n, dtype=np.int64) for n in left]
+    done, time = [0] * len(names), 0
+    waiting, ready = [(0, i) for i, n in enumerate(left) if n], []
+    for slot in range(sum(left)):
+        if not ready:
+            time = max(time, waiting[0][0])
+        while waiting and waiting[0][0] <= time:
+            i = heappop(waiting)[1]
+            heappush(ready, (-(-(done[i] + 1) * whole // parts[i]), i))
+        i = heappop(ready)[1]
+        slots[i][done[i]] = slot
+        done[i] += 1
+        time += 1
+        if done[i] < left[i]:
+            heappush(waiting, (done[i] * whole // parts[i], i))
+    return dict(zip(names, slots))
 
 
 def _source_key() -> Column:
@@ -53,20 +60,14 @@ def _source_key() -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
 
 
-def _lookup(values: Mapping[str, object]) -> Column:
-    pairs = [F.lit(x) if not isinstance(x, list) else F.array(*map(F.lit, x)) for kv in values.items() for x in kv]
-    return F.element_at(F.create_map(*pairs), F.col("_source"))
-
-
 def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = None,
-                period: int = PERIOD, block_docs: int = BLOCK_DOCS, seed: int = 0) -> DataFrame:
+                block_docs: int = BLOCK_DOCS, seed: int = 0) -> DataFrame:
     """Add the training order that mixes sources by weight: sort by ``slot``, then ``place``.
 
     ``weights`` gives each source's target share of documents, in any unit; a
-    source it lacks gets none of the target and is left out of the mix only in
-    so far as its weight is the smallest share, one slot a period.  By default
-    the weights are the square roots of the sources' sizes, which lifts small
-    sources.  Documents without a source are a source of their own (key None).
+    source it lacks, or gives no weight, gets none of the target and follows
+    after all others.  By default the weights are the square roots of the
+    sources' sizes, which lifts small sources.  Documents without a source are a source of their own (key None).
 
     All rows and columns of ``docs`` are kept and three are added (a column of
     the same name is replaced): ``slot`` (long), ``place`` in the block (int),
@@ -85,27 +86,32 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     else:
         named = {"" if s is None else f"={s}": w for s, w in weights.items()}
         shares = {s: named.get(s, 0.0) for s in sizes}
-    given = pfair_period(whole_slots(shares, period))
-    period = sum(map(len, given.values()))
-    ends = {s: divmod(-(-n // block_docs) - 1, len(given[s])) for s, n in sizes.items()}
-    last = min(cycle * period + given[s][at] for s, (cycle, at) in ends.items())
+    blocks = {s: -(-n // block_docs) for s, n in sizes.items()}
+    wanted = {s: n for s, n in blocks.items() if shares[s] > 0}
+    slots = block_slots(shares, wanted) if wanted else {}
+    last = min((int(at[-1]) for at in slots.values()), default=-1)
+    if rest := {s: n for s, n in blocks.items() if s not in wanted}:
+        slots |= {s: at + sum(wanted.values()) for s, at in block_slots(rest, rest).items()}
 
     # Number a source's documents bucket by bucket of their hash, so no task orders a whole source.
-    order = F.xxhash64(F.lit(seed), "doc_id")
-    buckets = {s: -(-n // DOCS_PER_BUCKET) for s, n in sizes.items()}
-    docs = docs.withColumn("_order", order).withColumn(
-        "_bucket", F.floor((F.shiftrightunsigned("_order", 33) * _lookup(buckets)) / F.lit(2.0**31)))
-    before = Window.partitionBy("_source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = docs.groupBy("_source", "_bucket").count().select(
-        "_source", "_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    large = [F.lit(x) for s, n in sizes.items() if n > DOCS_PER_BUCKET for x in (s, -(-n // DOCS_PER_BUCKET))]
+    buckets = F.coalesce(F.element_at(F.create_map(*large), F.col("_source")), F.lit(1)) if large else F.lit(1)
+    docs = docs.withColumn("_order", F.xxhash64(F.lit(seed), "doc_id")).withColumn(
+        "_bucket", F.floor((F.shiftrightunsigned("_order", 33) * buckets) / F.lit(2.0**31)))
+    starts, before = [], dict.fromkeys(sizes, 0)
+    for source, bucket, n in sorted(docs.groupBy("_source", "_bucket").count().collect()):
+        first = before[source]
+        before[source] += n
+        starts.append((source, bucket, first % block_docs,
+                       slots[source][first // block_docs:(first + n - 1) // block_docs + 1]))
+    starts = docs.sparkSession.createDataFrame(pa.table(
+        [pa.array(column) for column in zip(*starts)], ["_source", "_bucket", "_start", "_slots"]))
+
     within = Window.partitionBy("_source", "_bucket").orderBy("_order", "doc_id")
-    number = F.col("_start") + F.row_number().over(within) - 1
-    numbered = docs.join(bounded_broadcast(starts), ["_source", "_bucket"]).withColumn("_number", number)
-
-    block, turns = F.floor(F.col("_number") / block_docs), F.size("_given")
-    slot = F.floor(block / turns) * period + F.get("_given", (block % turns).cast("int"))
-    return (numbered.withColumn("_given", _lookup(given))
-            .withColumn("slot", slot.cast("long"))
-            .withColumn("place", (F.col("_number") % block_docs).cast("int"))
+    numbered = docs.withColumn("_row", F.row_number().over(within) - 1).join(
+        bounded_broadcast(starts, MAX_BROADCAST_BUCKETS), ["_source", "_bucket"])
+    number = F.col("_start") + F.col("_row")
+    return (numbered.withColumn("slot", F.get("_slots", F.floor(number / block_docs).cast("int")))
+            .withColumn("place", (number % block_docs).cast("int"))
             .withColumn("on_target", F.col("slot") <= last)
-            .drop("_source", "_bucket", "_order", "_start", "_number", "_given"))
+            .drop("_source", "_bucket", "_order", "_row", "_start", "_slots"))

@@ -9,22 +9,48 @@ from pyspark.sql import functions as F
 from tallyho.llm import mixing, token_counts, topk
 
 
+def assert_within_one_block(slots, share):
+    for done, slot in enumerate(slots):
+        assert abs(done - slot * share) < 1 and abs(done + 1 - (slot + 1) * share) < 1
+
+
 def test_every_source_stays_within_one_block_of_its_share():
-    for weights in ({"a": 5, "b": 3, "c": 1.5, "d": 0.2}, {"a": 1}, {str(i): i + 1 for i in range(40)}):
-        slots = mixing.whole_slots(weights, 500)
-        given = mixing.pfair_period(slots)
-        assert sum(slots.values()) == 500 and sorted(sum(given.values(), [])) == list(range(500))
-        for source, turns in given.items():
-            done = 0
-            for slot in range(500):
-                done += slot in turns
-                assert abs(done - (slot + 1) * slots[source] / 500) < 1
+    many = {"hot": 31.6} | {str(i): 1 + i % 7 / 10 for i in range(2000)}
+    for weights in ({"a": 5, "b": 3, "c": 1.5, "d": 0.2}, {"a": 1}, {str(i): i + 1 for i in range(40)}, many):
+        total = sum(weights.values())
+        slots = mixing.block_slots(weights, {s: int(w / total * 50_000) + 1 for s, w in weights.items()})
+        assert sorted(x for at in slots.values() for x in at) == list(range(sum(map(len, slots.values()))))
+        last = min(at[-1] for at in slots.values())
+        for source, at in slots.items():
+            assert_within_one_block(at[at <= last], weights[source] / total)
+
+
+def test_mix_follows_the_given_weights_for_many_blocks_and_many_sources(spark):
+    thirds = {"a": 1, "b": 1, "c": 1}
+    many = {"hot": 1100} | {f"s{i}": 1 for i in range(1100)}
+    for weights, sizes in ((thirds, dict.fromkeys(thirds, 6000)), (many, {s: 3 * w for s, w in many.items()})):
+        sources = [s for s, n in sizes.items() for _ in range(n)]
+        docs = spark.createDataFrame(list(enumerate(sources)), "doc_id long, source string")
+        slots = {}
+        for r in mixing.mix_sources(docs, weights, block_docs=1).where("on_target").orderBy("slot").collect():
+            slots.setdefault(r.source, []).append(r.slot)
+        assert sum(map(len, slots.values())) > len(sources) / 2
+        for source, at in slots.items():
+            assert_within_one_block(at, weights[source] / sum(weights.values()))
+
+
+def test_sources_without_a_weight_follow_the_mix(spark):
+    docs = spark.createDataFrame([(i, "abc"[i % 3]) for i in range(300)], "doc_id long, source string")
+    mixed = mixing.mix_sources(docs, {"a": 1, "b": 2}, block_docs=10).collect()
+    assert len({(r.slot, r.place) for r in mixed}) == 300
+    assert {r.slot for r in mixed if r.source == "c"} == set(range(20, 30))
+    assert not any(r.on_target for r in mixed if r.source == "c")
 
 
 def test_mix_keeps_all_rows_and_the_target_shares(spark):
     rows = [(i, "hot" if i % 3 else None, "text", 7) for i in range(9000)] + [(9000 + i, "cold", None, 7) for i in range(900)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string, slot int")
-    mixed = mixing.mix_sources(docs, {"hot": 2, None: 1, "cold": 1}, period=100, block_docs=10).collect()
+    mixed = mixing.mix_sources(docs, {"hot": 2, None: 1, "cold": 1}, block_docs=10).collect()
     assert sorted(r.doc_id for r in mixed) == [r[0] for r in rows]
     assert len({(r.slot, r.place) for r in mixed}) == len(rows)
     blocks = sorted({(r.slot, r.source or "") for r in mixed if r.on_target})
