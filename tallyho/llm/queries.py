@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.llm import (containment, language, markov, mixing, near_copies, quality, substrings, token_counts,
-                          topk, toxicity)
+from tallyho.functions.joins import bounded_broadcast
+from tallyho.llm import (containment, language, markov, mixing, near_copies, quality, resampling, set_joins, substrings,
+                          token_counts, topk, toxicity, vector_codes)
 from tallyho.llm.sampling import fold
 from tallyho.sources.tables import read_table
 
@@ -83,3 +85,22 @@ def document_token_counts(spark: SparkSession, root: str, tokenizer_dir: str | N
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     edited = token_counts.mask_edits(read_table(spark, root, "documents"))
     return token_counts.count_tokens(edited, os.path.join(folder, "byte_bpe_50k.tiktoken"))
+
+
+def vector_codes_with_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Code and coding error of every vector, the error of its label's vectors, and a digest of the codebooks."""
+    coded = vector_codes.compress_vectors(read_table(spark, root, "embeddings"), keep=("label",))
+    numbers = ",".join(map(str, coded.codebooks.ravel().tolist()))
+    per_label = coded.rows.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.rows.join(bounded_broadcast(per_label), F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def linked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the component that links of similar texts connect it to."""
+    return set_joins.linked_components(read_table(spark, root, "documents"))
+
+
+def benchmark_like_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark's wording, with all documents' weights."""
+    return resampling.resample_to_target(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
