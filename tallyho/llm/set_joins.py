@@ -2,8 +2,9 @@
 
 Two linked sets share a run among the first few of each in one common order, so
 sets that list the same early run form a group.  Runs that many texts hold come
-last in that order, which keeps groups small.  Each group is a tree: a node
-holds the combined bitmap of its sets' runs, their range of sizes and their
+last in that order, which keeps groups small.  Long sets are dealt by hash into
+more parts than the runs in which linked sets can differ, so they share a whole
+part and are grouped by that.  Each group is a tree: a node holds the combined bitmap of its sets' runs, their range of sizes and their
 classes.  The tree is walked against itself from the top; a pair of nodes whose
 bitmaps and sizes rule out a link is dropped with everything below it, and what
 remains is compared run by run.
@@ -29,6 +30,9 @@ from tallyho.llm.words import Words, full_windows, join_hashes, mix, window_hash
 RUN_WORDS = 5
 PERCENT = 80
 BITMAP_LONGS = 16
+#: Sets of this size and more are grouped by parts of 1.7 runs (3.4 at the end of a doubling of the size).
+LONG_SET = 1024
+RUNS_PER_PART = 1.7
 #: Children of a tree node, and levels above the sets.
 FANOUT, LEVELS = 32, 2
 #: Runs in at least this many texts of one chunk may be common; so many of the most frequent are listed.
@@ -89,13 +93,43 @@ def _lists(values: np.ndarray, borders: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(borders.astype(np.int32)), pa.array(values.view(np.int64)))
 
 
+def _whole_parts(texts: np.ndarray, runs: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and hash of every part of the long sets.
+
+    Sizes of one doubling have the same number of parts.  A set that a linked
+    one may outgrow into the next doubling is dealt again with that number.
+    With a similarity of 80 % sets differ in at most 2/9 (0.222) of the larger
+    size, and 0.25 times the size or more parts hold two runs or more, so at
+    least one of those is equal.  Smaller parts are left out, since a passage
+    that many texts share would fill some of them alone.
+    """
+    found = [(texts[:0], runs[:0])]
+    for larger in (False, True):
+        doubling = np.floor(np.log2(np.maximum(n, LONG_SET) / LONG_SET)).astype(np.int64)
+        dealt = (n >= LONG_SET) & (not larger or 10 * n >= 16 * (LONG_SET << doubling))
+        mine = np.flatnonzero(dealt[texts])
+        if len(mine):
+            parts = ((LONG_SET << (doubling + larger)) / RUNS_PER_PART).astype(np.int64)[texts[mine]]
+            part = (runs[mine] >> _U(32)).astype(np.int64) * parts >> 32
+            order = np.lexsort((part, texts[mine]))
+            text, part, parts = texts[mine][order], part[order], parts[order]
+            start = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (text[1:] != text[:-1])]))
+            whole = join_hashes(np.add.reduceat(mix(runs[mine][order]), start), (part + parts)[start].astype(_U))
+            several = np.diff(np.append(start, len(part))) > 1
+            found.append((text[start][several], whole[several]))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
 def _signed_rows(length: int, percent: int, common: np.ndarray) -> Callable:
-    """(doc_id, n, digest, early, extra, bitmap) of every text.
+    """(doc_id, n, digest, groups, extra, bitmap) of every text.
 
-    ``early`` lists the runs of which a linked set must share one; only the
-    first of equal sets in a chunk lists them.  ``extra`` is how many runs share
-    a bit of the bitmap with another.
+    ``groups`` lists the early runs or parts of which a linked set must share
+    one; only the first of equal sets in a chunk lists them.  ``extra`` is how
+    many runs share a bit of the bitmap with another.
     """
+    by_parts = percent >= 80
+    longest = LONG_SET * 5 // 4 if by_parts else np.inf
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, to, words in word_chunks(batch.column("text"), lower=True):
@@ -106,8 +140,14 @@ def _signed_rows(length: int, percent: int, common: np.ndarray) -> Callable:
                 digest = _digests(runs, first)
                 leads = np.zeros(n_texts, dtype=bool)
                 leads[np.unique(digest, return_index=True)[1]] = True
-                early = np.where(leads & (n > 0), n - (percent * n + 99) // 100 + 1, 0)
-                place = np.arange(len(runs)) - first[texts]
+                early = np.where(leads & (n > 0) & (n <= longest), n - (percent * n + 99) // 100 + 1, 0)
+                listed = np.arange(len(runs)) - first[texts] < early[texts]
+                group_of, groups = texts[listed], runs[listed]
+                if by_parts:
+                    more = _whole_parts(texts, runs, np.where(leads, n, 0))
+                    group_of, groups = np.concatenate([group_of, more[0]]), np.concatenate([groups, more[1]])
+                    order = np.argsort(group_of, kind="stable")
+                    group_of, groups = group_of[order], groups[order]
                 cells = 64 * BITMAP_LONGS
                 bitmap = np.zeros(n_texts * cells, dtype=np.uint8)
                 bitmap[texts * cells + (runs % _U(cells)).astype(np.int64)] = 1
@@ -115,9 +155,9 @@ def _signed_rows(length: int, percent: int, common: np.ndarray) -> Callable:
                 longs = np.packbits(bitmap).view(np.int64).reshape(n_texts, BITMAP_LONGS)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[at:to], pa.array(n), pa.array(digest),
-                     _lists(runs[place < early[texts]], np.concatenate([[0], np.cumsum(early)])), pa.array(extra),
+                     _lists(groups, np.searchsorted(group_of, np.arange(n_texts + 1))), pa.array(extra),
                      *[pa.array(longs[:, i]) for i in range(BITMAP_LONGS)]],
-                    ["doc_id", "n", "digest", "early", "extra", *_BITS])
+                    ["doc_id", "n", "digest", "groups", "extra", *_BITS])
 
     return rows
 
@@ -210,22 +250,25 @@ def _open_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
 
 def _links(texts: DataFrame, signed: DataFrame, first: DataFrame, length: int, percent: int, scratch: Scratch) -> DataFrame:
     """All pairs (a, b) of different sets needed to connect what links connect."""
-    listed = signed.select("digest", F.explode("early").alias("run"))
+    listed = signed.select("digest", F.explode("groups").alias("run"))
     shared = scratch.keep(listed.groupBy("run").agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
                           .where("low < high").select("run"))
     groups = scratch.keep(probably_among(listed, "run", shared).join(shared, "run", "left_semi").distinct())
     meets = scratch.keep(groups.groupBy("digest").agg(F.count("*").alias("meets")).join(first, "digest"))
-    marks = scratch.keep(probably_among(signed, "digest", meets).drop("early", "doc_id").join(
+    marks = scratch.keep(probably_among(signed, "digest", meets).drop("groups", "doc_id").join(
         meets.select("digest", "meets"), "digest").dropDuplicates(["digest"]))
     runs = scratch.keep(probably_among(texts, "doc_id", meets).mapInArrow(
         _run_lists(length), "digest long, runs array<long>").join(meets, "digest", "left_semi"))
-    groups, links = groups.withColumn("class_id", F.col("digest")), None
-    for by in (F.col("meets"), F.xxhash64("digest", "run")):
-        found = _verified(_centre_pairs(groups, marks, by, percent), runs, percent)
+    groups, links, compared = groups.withColumn("class_id", F.col("digest")), None, None
+    for by in (F.col("meets"), F.xxhash64("digest", "run"), None):
+        pairs = _tree_pairs(groups, marks, percent, scratch) if by is None else _centre_pairs(groups, marks, by, percent)
+        pairs = scratch.keep(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"))
+        compared = pairs if compared is None else compared.unionAll(pairs)
+        found = _verified(pairs, runs, percent)
         links = scratch.keep(found if links is None else links.unionAll(found))
-        groups = scratch.keep(_open_groups(groups, links))
-    found = _verified(_tree_pairs(groups, marks, percent, scratch), runs, percent)
-    return scratch.keep(links.unionAll(found))
+        if by is not None:
+            groups = scratch.keep(_open_groups(groups, links))
+    return links
 
 
 def linked_components(docs: DataFrame, percent: int = PERCENT, length: int = RUN_WORDS) -> DataFrame:
@@ -248,7 +291,7 @@ def linked_components(docs: DataFrame, percent: int = PERCENT, length: int = RUN
                               dtype=np.int64).view(_U))
     signed = scratch.keep(texts.mapInArrow(
         _signed_rows(length, percent, common),
-        "doc_id long, n long, digest long, early array<long>, extra long, " + ", ".join(f"{b} long" for b in _BITS)))
+        "doc_id long, n long, digest long, groups array<long>, extra long, " + ", ".join(f"{b} long" for b in _BITS)))
     first = scratch.keep(signed.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
     links = _links(texts, signed, first, length, percent, scratch)
     classes = connected_classes(links).withColumnRenamed("doc_id", "digest")
