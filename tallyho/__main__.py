@@ -20,7 +20,8 @@ import sys
 from pyspark.sql import DataFrame
 
 PLAN_MODULES = ("customer_reports", "regional_sales", "dashboard_feeds", "retail_rfm",
-                "cohort_profile", "risk_model", "live_feeds", "relational")
+                "cohort_profile", "risk_model", "live_feeds", "relational",
+                "warehouse_quality")
 
 
 def catalogue() -> dict:

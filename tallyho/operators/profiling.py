@@ -52,12 +52,19 @@ def duplicate_count(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
 
 
 def duplicates_by(df: DataFrame, key_expr, key_name: str) -> DataFrame:
-    """Lines and exact duplicates per value of ``key_expr`` (which must be a
-    function of the row, so equal rows share it)."""
+    """Lines and exact duplicates per value of ``key_expr`` (a function of the
+    row that is never NULL, so equal rows share it), and overall.
+
+    The overall row has a NULL key and is there for an empty table too.
+    """
     groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return groups.groupBy(key_expr.alias(key_name)).agg(
-        F.sum("_n").cast("bigint").alias("lines"),
-        F.sum(F.col("_n") - 1).cast("bigint").alias("n_duplicates"))
+    per_key = groups.groupBy(key_expr.alias(key_name)).agg(
+        F.sum("_n").alias("lines"), F.sum(F.col("_n") - 1).alias("n_duplicates"))
+    # Each key's row counts once for itself and once overall, so the table is read once.
+    both = per_key.select(F.explode(F.array(F.col(key_name), F.lit(None))).alias(key_name), "lines", "n_duplicates")
+    none = df.sparkSession.range(1).select(F.lit(None).cast(per_key.schema[key_name].dataType).alias(key_name),
+                                           F.lit(0).cast("long").alias("lines"), F.lit(0).cast("long").alias("n_duplicates"))
+    return both.unionAll(none).groupBy(key_name).agg(F.sum("lines").alias("lines"), F.sum("n_duplicates").alias("n_duplicates"))
 
 
 def _pearson(df: DataFrame, cols: list[str]) -> list[list[float | None]]:

@@ -44,7 +44,7 @@ def duplicate_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def invoice_duplicate_count(spark: SparkSession, root: str) -> DataFrame:
-    """Invoice lines that exactly repeat an earlier line, per load day."""
+    """Invoice lines that exactly repeat an earlier line, per load day and overall (NULL day)."""
     lines = Tables(spark, root).invoice_line
     return profiling.duplicates_by(lines, F.to_date("loaded_ts"), "load_date")
 
@@ -106,12 +106,12 @@ SELECT CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT {', '.join(_PATIEN
 """
 
 INVOICE_DUPLICATE_COUNT_SQL = """
-SELECT CAST(loaded_ts AS DATE) AS load_date, CAST(sum(n) AS BIGINT) AS lines,
-       CAST(sum(n - 1) AS BIGINT) AS n_duplicates
+SELECT CAST(loaded_ts AS DATE) AS load_date, CAST(coalesce(sum(n), 0) AS BIGINT) AS lines,
+       CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS n_duplicates
 FROM (SELECT loaded_ts, count(*) AS n FROM invoice_line
       GROUP BY invoice_no, stock_code, description, quantity, invoice_ts, unit_price,
                customer_id, country, loaded_ts)
-GROUP BY 1
+GROUP BY GROUPING SETS ((load_date), ())
 """
 
 CORRELATION_MATRIX_SQL = " UNION ALL ".join(

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.operators import dashboards, rfm, workforce
+from tallyho.operators import baskets, dashboards, headcount, rfm, workforce
 from tallyho.session import fresh_work_path, source_key, work_path
 from tallyho.sources import Tables
 from tallyho.sources.sinks import (merge_by_key, publish_extracts, read_extract,
@@ -154,6 +154,16 @@ def sales_lines_incremental_merge(spark: SparkSession, root: str,
     return spark.read.schema(changes.schema).parquet(target).select(*dashboards.LINE_COLUMNS)
 
 
+def product_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """Which products are bought together in one order, and how much more often than by chance."""
+    return baskets.product_affinity(Tables(spark, root).order_detail)
+
+
+def department_headcount_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Month-end headcount, joiners and leavers per department, from the stints in its history."""
+    return headcount.department_headcount(Tables(spark, root).department_history)
+
+
 def dashboard_measures(spark: SparkSession, root: str) -> DataFrame:
     """The measures shown on top of the HR, sales and RFM feeds, as (dashboard, measure, value).
 
@@ -324,3 +334,38 @@ SELECT department_name, group_name,
        avg(CAST(rate AS DOUBLE)) AS mean_rate
 FROM y GROUP BY 1, 2, 3
 """
+
+PRODUCT_AFFINITY_SQL = """
+WITH held AS (SELECT DISTINCT order_id, product_id FROM order_detail),
+alone AS (SELECT product_id, count(*) AS n FROM held GROUP BY product_id),
+pairs AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together
+  FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY ALL)
+SELECT product_a, product_b, orders_together, a.n AS orders_a, b.n AS orders_b,
+       CAST(orders_together AS DOUBLE) / a.n AS confidence_ab, CAST(orders_together AS DOUBLE) / b.n AS confidence_ba,
+       CAST(orders_together AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM held) / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs JOIN alone a ON a.product_id = product_a JOIN alone b ON b.product_id = product_b
+"""
+
+DEPARTMENT_HEADCOUNT_MONTHLY_SQL = """
+WITH months AS (
+  SELECT last_day(CAST(unnest(generate_series(
+    (SELECT date_trunc('month', min(start_date)) FROM department_history),
+    (SELECT date_trunc('month', max(start_date)) FROM department_history), INTERVAL 1 MONTH)) AS DATE)) AS month_end),
+placed AS (
+  SELECT month_end, employee_id, arg_max(department_name, {'start': start_date, 'record': record_id}) AS department_name
+  FROM months JOIN department_history ON start_date <= month_end AND (end_date IS NULL OR end_date >= month_end)
+  GROUP BY month_end, employee_id),
+moved AS (
+  SELECT n.month_end, n.department_name, 1 AS here, CAST(b.employee_id IS NULL AS INTEGER) AS joined, 0 AS gone
+  FROM placed n LEFT JOIN placed b ON b.employee_id = n.employee_id AND b.department_name = n.department_name
+    AND last_day(b.month_end + 1) = n.month_end
+  UNION ALL
+  SELECT last_day(b.month_end + 1), b.department_name, 0, 0, 1
+  FROM placed b LEFT JOIN placed n ON b.employee_id = n.employee_id AND b.department_name = n.department_name
+    AND last_day(b.month_end + 1) = n.month_end
+  WHERE n.employee_id IS NULL AND b.month_end < (SELECT max(month_end) FROM months))
+SELECT month_end, department_name, CAST(sum(here) AS BIGINT) AS headcount, CAST(sum(joined) AS BIGINT) AS joiners,
+       CAST(sum(gone) AS BIGINT) AS leavers
+FROM moved GROUP BY month_end, department_name
+"""

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.operators import rfm
+from tallyho.operators import returns, rfm
 from tallyho.session import fresh_work_path, shared_dir, source_key, work_path
 from tallyho.sources import Tables
 from tallyho.sources.sinks import read_extract, write_extract
@@ -86,6 +86,15 @@ def invoice_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return read_extract(spark, f"{out}/quarantine")
 
 
+def invoice_returns_matched(spark: SparkSession, root: str) -> DataFrame:
+    """Every returned invoice line with the customer's latest purchase that it can undo.
+
+    The RFM analysis drops returns; with this table they can be netted against
+    the purchases they belong to.
+    """
+    return returns.match_returns(Tables(spark, root).invoice_line)
+
+
 def order_customer_rfm(spark: SparkSession, root: str) -> DataFrame:
     """RFM scores and segments of warehouse accounts from their orders (exact boundaries)."""
     shared_dir(spark)
@@ -114,6 +123,21 @@ def rfm_segment_transitions(spark: SparkSession, root: str) -> DataFrame:
     return rfm.segment_transitions(lines, rfm.WINDOW_START, TRANSITION_SPLIT, end)
 
 
+INVOICE_RETURNS_MATCHED_SQL = """
+WITH returned AS (
+  SELECT row_number() OVER () AS id, * FROM invoice_line WHERE invoice_no LIKE 'C%' AND quantity < 0),
+matched AS (
+  SELECT r.id, max({'ts': p.invoice_ts, 'number': p.invoice_no}) AS purchase
+  FROM returned r JOIN invoice_line p ON p.customer_id = r.customer_id AND p.stock_code = r.stock_code
+  WHERE p.invoice_no NOT LIKE 'C%' AND p.quantity >= -r.quantity AND p.invoice_ts <= r.invoice_ts
+  GROUP BY r.id)
+SELECT invoice_no, stock_code, customer_id, country, invoice_ts, CAST(-quantity AS BIGINT) AS units,
+       CAST(-quantity * unit_price AS DECIMAL(30,4)) AS refund,
+       purchase.number AS purchase_invoice_no, purchase.ts AS purchase_ts,
+       CAST(floor(epoch(invoice_ts - purchase.ts) / 86400) AS BIGINT) AS days_to_return
+FROM returned LEFT JOIN matched USING (id)
+"""
+
 RFM_METRICS_SQL = """
 SELECT customer_id, country,
        CAST(floor(epoch(TIMESTAMP '2011-12-02 00:00:00' - max(invoice_ts)) / 86400) AS BIGINT) AS recency,

@@ -12,7 +12,8 @@ from tallyho.sources.schemas import SCHEMAS
 from frames import normalise
 
 MODULES = ["customer_reports", "regional_sales", "dashboard_feeds", "retail_rfm",
-           "cohort_profile", "risk_model", "live_feeds", "relational"]
+           "cohort_profile", "risk_model", "live_feeds", "relational",
+           "warehouse_quality"]
 
 
 def _cases():
