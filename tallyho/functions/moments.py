@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 PARTIAL_SCHEMA = "i int, v double"
 
 
-def _sum_by_index(partials: DataFrame, size: int) -> np.ndarray:
+def sums_by_index(partials: DataFrame, size: int) -> np.ndarray:
     """Sum (index, value) rows per index into a dense vector of ``size``."""
     out = np.zeros(size)
     for row in partials.groupBy("i").agg(F.sum("v").alias("v")).collect():
@@ -63,7 +63,7 @@ def pairwise_moments(df: DataFrame, cols: list[str]) -> dict[str, np.ndarray]:
         nz = np.nonzero(flat)[0]
         yield pd.DataFrame({"i": nz.astype("int32"), "v": flat[nz]})
 
-    total = _sum_by_index(data.mapInPandas(partial, PARTIAL_SCHEMA), 4 * k * k)
+    total = sums_by_index(data.mapInPandas(partial, PARTIAL_SCHEMA), 4 * k * k)
     n, sx, sxx, sxy = (total[j * k * k:(j + 1) * k * k].reshape(k, k) for j in range(4))
     return {"n": n, "sx": sx, "sxx": sxx, "sxy": sxy}
 
@@ -111,7 +111,7 @@ def logistic_step_moments(df: DataFrame, features: list[str], label: str, beta:
         flat = np.concatenate([g, h.ravel(), [ll, float(n), ysum]])
         yield pd.DataFrame({"i": np.arange(size, dtype="int32"), "v": flat})
 
-    total = _sum_by_index(df.select(*features, label).mapInPandas(partial, PARTIAL_SCHEMA), size)
+    total = sums_by_index(df.select(*features, label).mapInPandas(partial, PARTIAL_SCHEMA), size)
     g = total[:k]
     h = total[k:k + k * k].reshape(k, k)
     ll, n, ysum = total[k + k * k:]

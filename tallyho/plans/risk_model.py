@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.operators import cohort, evaluation, logistic, profiling
+from tallyho.operators import cohort, evaluation, logistic, profiling, tuning
 from tallyho.session import source_key, work_path
 from tallyho.sources import Tables
 from tallyho.sources.sinks import read_extract, write_extract
@@ -218,6 +218,17 @@ def risk_model_evaluation(spark: SparkSession, root: str) -> DataFrame:
                                  "metric string, value double")
 
 
+def risk_model_tuning(spark: SparkSession, root: str, min_recall: float = tuning.MIN_RECALL) -> DataFrame:
+    """Penalties and class weights compared by cross-validation for a model that finds most patients at risk.
+
+    Each candidate gets the highest threshold that finds a share of
+    ``min_recall`` of them; the most precise one is tried on the test rows.
+    """
+    rows = _split_rows(spark, root)
+    return tuning.tune(rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test"),
+                       cohort.MODEL_FEATURES, cohort.LABEL, min_recall=min_recall)
+
+
 def risk_scoring_export(spark: SparkSession, root: str) -> DataFrame:
     """Score every complete record with the trained model and publish the scores table."""
     _, scored = _trained(spark, root)
