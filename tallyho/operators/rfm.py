@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyho.functions.columns import elapsed_days, month_end
-from tallyho.functions.joins import bounded_broadcast
 from tallyho.functions.ranking import exact_quantiles
+from tallyho.session import shared_dir
 
 WINDOW_START = dt.datetime(2010, 12, 1, 0, 0, 0)
 WINDOW_END = dt.datetime(2011, 12, 2, 0, 0, 0)
@@ -201,25 +201,28 @@ def quarantine(lines: DataFrame, start=WINDOW_START, end=WINDOW_END,
     """Every line with a ``reason`` column: NULL for lines RFM counts, else the
     first reason that excludes it.
 
-    Lines failing a row-level rule (window, quantity, customer) get their
-    reason without any join.  Only the remaining lines are matched against the
-    groups whose total spend is not positive; that set is usually small, so it
-    is broadcast when a size check allows, and otherwise joined by shuffle
-    (where adaptive skew-join handling splits a hot customer).  Lines with a
-    NULL customer never enter a join, so they cannot pile up in one task.
+    One pass over the lines finds the groups whose total spend is not positive;
+    that set is usually small and is kept.  If a size check allows to broadcast
+    it, a second pass gives every line its reason.  Otherwise only the lines
+    that pass the row-level rules are joined, by shuffle, so that lines with a
+    NULL customer cannot pile up in one task.
     """
+    shared_dir(lines.sparkSession)  # gives a local session its checkpoint folder
     qualifies = in_window(lines, start, end) & (F.col("quantity") > 0) & F.col("customer_id").isNotNull()
     row_reason = (F.when(~in_window(lines, start, end), "out_of_range")
                   .when(F.col("quantity") <= 0, "non_positive_quantity")
                   .when(F.col("customer_id").isNull(), "missing_customer"))
-    excluded = lines.where(~qualifies | qualifies.isNull()).select(*lines.columns, row_reason.alias("reason"))
     kept = lines.where(qualifies)
     bad_groups = (kept.groupBy("customer_id", "country")
                   .agg(F.sum(F.col("quantity") * F.col("unit_price")).alias("_spend"))
                   .where(F.col("_spend") <= 0)
-                  .select("customer_id", "country", F.lit("non_positive_monetary").alias("reason")))
-    judged = kept.join(bounded_broadcast(bad_groups, broadcast_rows), ["customer_id", "country"], "left")
-    return excluded.unionByName(judged.select(*lines.columns, "reason"))
+                  .select("customer_id", "country", F.lit("non_positive_monetary").alias("_group_reason")).checkpoint())
+    if bad_groups.count() <= broadcast_rows:
+        judged = lines.join(F.broadcast(bad_groups), ["customer_id", "country"], "left")
+        return judged.select(*lines.columns, F.when(qualifies, F.col("_group_reason")).otherwise(row_reason).alias("reason"))
+    excluded = lines.where(~qualifies | qualifies.isNull()).select(*lines.columns, row_reason.alias("reason"))
+    judged = kept.join(bad_groups, ["customer_id", "country"], "left")
+    return excluded.unionByName(judged.select(*lines.columns, F.col("_group_reason").alias("reason")))
 
 
 def order_customer_metrics(orders: DataFrame) -> DataFrame:

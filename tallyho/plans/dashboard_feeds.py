@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyho.operators import baskets, dashboards, headcount, rfm, workforce
 from tallyho.session import fresh_work_path, source_key, work_path
 from tallyho.sources import Tables
-from tallyho.sources.sinks import (merge_by_key, publish_extracts, read_extract,
+from tallyho.sources.sinks import (merge_by_key, publish_extracts, read_extract, read_keyed_extract,
                                    write_extract, write_keyed_extract)
 
 MERGE_CUTOFF = dt.datetime(2004, 1, 1, 0, 0, 0)
@@ -142,16 +142,15 @@ def sales_lines_incremental_merge(spark: SparkSession, root: str,
     header = t.order_header
     parts = _order_partition(header, buckets_per_month)
     target = fresh_work_path(spark, "incremental", "sales_product")
-    staging = fresh_work_path(spark, "incremental", "staging")
     initial = dashboards.sales_product_lines(header.where(F.col("modified_ts") <= cut),
                                              t.order_detail, t.product)
     write_keyed_extract(initial.join(parts, "order_id", "inner"), target, "order_id",
                         partition_col="_part")
     changed_orders = header.where(F.col("modified_ts") > cut)
     changes = dashboards.sales_product_lines(changed_orders, t.order_detail, t.product)
-    merge_by_key(spark, target, changes.join(parts, "order_id", "inner"), "order_id", staging,
+    merge_by_key(spark, target, changes.join(parts, "order_id", "inner"), "order_id",
                  changed_keys=_order_partition(changed_orders, buckets_per_month), partition_col="_part")
-    return spark.read.schema(changes.schema).parquet(target).select(*dashboards.LINE_COLUMNS)
+    return read_keyed_extract(spark, target, changes.schema)
 
 
 def product_affinity(spark: SparkSession, root: str) -> DataFrame:

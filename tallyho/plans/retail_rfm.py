@@ -73,17 +73,14 @@ def rfm_quartile_boundaries(spark: SparkSession, root: str) -> DataFrame:
 def invoice_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Lines that RFM leaves out, each with its first exclusion reason.
 
-    Writes the excluded lines and the counted lines to two tables below the
-    shared folder and returns the excluded table as read back.  The flagging
-    (a scan, a per-group aggregate and a join) is recomputed for each output
-    instead of materialising every line an extra time.
+    Writes excluded and counted lines in one pass to a table in the shared
+    folder that is partitioned by ``counted``, and returns the excluded ones as
+    read back.
     """
-    lines = Tables(spark, root).invoice_line
-    flagged = rfm.quarantine(lines)
+    flagged = rfm.quarantine(Tables(spark, root).invoice_line).withColumn("counted", F.col("reason").isNull())
     out = fresh_work_path(spark, "invoice_quality")
-    write_extract(flagged.where(F.col("reason").isNotNull()), f"{out}/quarantine")
-    write_extract(flagged.where(F.col("reason").isNull()).drop("reason"), f"{out}/clean")
-    return read_extract(spark, f"{out}/quarantine")
+    flagged.write.partitionBy("counted").parquet(out)
+    return spark.read.schema(flagged.schema).parquet(out).where("not counted").drop("counted")
 
 
 def invoice_returns_matched(spark: SparkSession, root: str) -> DataFrame:

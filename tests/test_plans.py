@@ -85,6 +85,8 @@ def test_quarantine_broadcasts_the_bad_groups(spark, sf001, static_plans):
     plan = _plan(rfm.quarantine(spark.read.parquet(f"{sf001}/invoice_line.parquet")))
     # No shuffle join on the customer key: lines never pile up by customer.
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    # Both outputs come from one pass over the lines.
+    assert len(re.findall(r"(?m)^\(\d+\) Scan parquet", plan)) == 1
 
 
 def test_product_money_multiplied_after_unit_sums(spark, sf001, static_plans):

@@ -11,7 +11,7 @@ from tallyho.operators import dashboards, profiling
 from tallyho.plans import dashboard_feeds, relational
 from tallyho.session import build_session
 from tallyho.sources import Tables
-from tallyho.sources.sinks import merge_by_key, write_keyed_extract
+from tallyho.sources.sinks import merge_by_key, read_keyed_extract, write_keyed_extract
 
 
 def test_histogram_counts_match_its_own_edges(spark):
@@ -68,10 +68,9 @@ def test_merge_empties_a_partition_and_ignores_no_changes(spark, scratch):
     base = spark.createDataFrame([(1, 1, "a"), (2, 5, "b")], "order_id long, qty int, part string")
     write_keyed_extract(base, target, "order_id", partition_col="part")
     gone = spark.createDataFrame([(1, "a")], "order_id long, part string")
-    for n, keys in enumerate([gone, gone.limit(0), gone]):
-        merge_by_key(spark, target, base.limit(0), "order_id", os.path.join(scratch, f"stage{n}"),
-                     changed_keys=keys, partition_col="part")
-        left = spark.read.schema(base.schema).parquet(target).collect()
+    for keys in (gone, gone.limit(0), gone):
+        merge_by_key(spark, target, base.limit(0), "order_id", changed_keys=keys, partition_col="part")
+        left = read_keyed_extract(spark, target, base.schema).collect()
         assert [tuple(r) for r in left] == [(2, 5, "b")]
 
 
