@@ -21,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from tallyho.llm.words import Words, full_windows, window_hashes, word_chunks
 
@@ -206,7 +206,13 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     document and treated alike.  Rows without an id are neither compared nor
     changed.  Equal runs are recognised by 64-bit hashes.
     """
-    docs = docs.drop("places", "n_words", "n_removed").withColumn("doc_id", F.col("doc_id").cast("long"))
-    places = _repeated_places(docs.select("doc_id", "text").where("doc_id is not null"), min_words)
+    docs = docs.drop("places", "n_words", "n_removed")
+    if docs.schema["doc_id"].dataType != LongType():
+        docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
+    # Both joins on the id ask for the same rows, so texts are shuffled once for both.
+    known, unknown = docs.where("doc_id is not null"), docs.where("doc_id is null")
+    places = _repeated_places(known.select("doc_id", "text"), min_words)
     schema = StructType([*docs.schema.fields]).add("n_words", "long").add("n_removed", "long")
-    return docs.join(places, "doc_id", "left").select(*docs.columns, "places").mapInArrow(_remove_runs(min_words), schema)
+    judged = known.join(places, "doc_id", "left").select(*docs.columns, "places").unionByName(
+        unknown, allowMissingColumns=True)
+    return judged.mapInArrow(_remove_runs(min_words), schema)
