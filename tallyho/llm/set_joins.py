@@ -258,7 +258,7 @@ def _links(texts: DataFrame, signed: DataFrame, first: DataFrame, length: int, p
     marks = scratch.keep(probably_among(signed, "digest", meets).drop("groups", "doc_id").join(
         meets.select("digest", "meets"), "digest").dropDuplicates(["digest"]))
     runs = scratch.keep(probably_among(texts, "doc_id", meets).mapInArrow(
-        _run_lists(length), "digest long, runs array<long>").join(meets, "digest", "left_semi"))
+        _run_lists(length), "digest long, runs array<long>"))
     groups, links, compared = groups.withColumn("class_id", F.col("digest")), None, None
     for by in (F.col("meets"), F.xxhash64("digest", "run"), None):
         pairs = _tree_pairs(groups, marks, percent, scratch) if by is None else _centre_pairs(groups, marks, by, percent)
