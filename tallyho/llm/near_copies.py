@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyho.llm.id_filter import probably_among
 from tallyho.llm.words import Words, full_windows, join_hashes, mix, window_hashes, word_chunks
 from tallyho.session import fresh_work_path
 
@@ -241,7 +242,7 @@ def _links(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     meets = shared.groupBy("doc_id").agg(F.sum("n").alias("meets"))
     marks = distinct.drop("bands", "digest").join(meets, "doc_id").withColumn("class_id", F.col("doc_id"))
     shared = _stored(shared.drop("n").join(marks, "doc_id"))
-    bags = _stored(texts.join(meets.select("doc_id"), "doc_id", "left_semi").mapInArrow(
+    bags = _stored(probably_among(texts, "doc_id", meets).join(meets.select("doc_id"), "doc_id", "left_semi").mapInArrow(
         _bag_rows, "doc_id long, bag array<int>").dropDuplicates(["doc_id"]))
     links = None
     for done, leaders in LEADERS:
