@@ -82,7 +82,9 @@ def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokens of every document as it is and with its mail addresses and long numbers masked."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError("pass tokenizer_dir or set TOKENIZER_DIR to the folder with byte_bpe_50k.tiktoken")
     edited = token_counts.mask_edits(read_table(spark, root, "documents"))
     return token_counts.count_tokens(edited, os.path.join(folder, "byte_bpe_50k.tiktoken"))
 

@@ -6,7 +6,8 @@
    entries whose estimated score may reach it.
 3. The remaining entries are scored exactly, in integers, and ranked.
 
-Queries are taken in blocks of a bounded size, each against all vectors.
+Queries are taken in blocks of a bounded size, each against all vectors; a
+block's answer is written before the next one starts.
 """
 
 from __future__ import annotations
@@ -18,9 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyho.session import fresh_work_path
+
 QUERY_BLOCK = 4096
 SCALE = 1024
 ROWS_AT_ONCE = 2048
+#: Queries whose entries are gathered at once, and entries scored at once: they bound a task's memory.
+QUERIES_AT_ONCE, ENTRIES_AT_ONCE = 128, 16384
 
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
@@ -54,15 +59,35 @@ def _local_scores(ids: np.ndarray, queries: np.ndarray, k: int) -> Callable:
     return rows
 
 
-def _sufficient_entries(ids: np.ndarray, queries: np.ndarray, cutoff: np.ndarray) -> Callable:
-    """Phases 2 and 3: exact scores of all vectors whose estimate may reach the cut-off."""
+def _exact_scores(vectors: np.ndarray, queries: np.ndarray, row: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Inner products of the given pairs of a vector and a query, in integers."""
+    exact = np.empty(len(row), dtype=np.int64)
+    for at in range(0, len(row), ENTRIES_AT_ONCE):
+        part = slice(at, at + ENTRIES_AT_ONCE)
+        exact[part] = np.einsum("ij,ij->i", vectors[row[part]], queries[query[part]])
+    return exact
+
+
+def _sufficient_entries(ids: np.ndarray, queries: np.ndarray, cutoff: np.ndarray, k: int) -> Callable:
+    """Phases 2 and 3: exact scores of all vectors whose estimate may reach the cut-off.
+
+    Of the vectors at hand together, a query needs only its k best, so many
+    vectors that tie at the cut-off are not all sent.
+    """
     def rows(batches):
         for batch in batches:
             for vec_ids, vectors, scores, error in _estimates(batch, queries):
-                row, query = np.nonzero((scores + error >= cutoff) & (vec_ids[:, None] != ids))
-                exact = np.einsum("ij,ij->i", vectors[row], queries[query])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[query]), pa.array(vec_ids[row]), pa.array(exact)], ["query_id", "vec_id", "score"])
+                enough = (scores + error >= cutoff) & (vec_ids[:, None] != ids)
+                for at in range(0, len(ids), QUERIES_AT_ONCE):
+                    row, query = np.nonzero(enough[:, at:at + QUERIES_AT_ONCE])
+                    query += at
+                    exact = _exact_scores(vectors, queries, row, query)
+                    order = np.lexsort((vec_ids[row], -exact, query))
+                    place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+                    best = order[place < k]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(ids[query[best]]), pa.array(vec_ids[row[best]]), pa.array(exact[best])],
+                        ["query_id", "vec_id", "score"])
     return rows
 
 
@@ -75,18 +100,22 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10, query_block:
     smaller id, a query never finds its own id, and fewer than k candidates
     give fewer rows.  Vectors that are null or hold a null or non-finite
     component, and rows without an id, take no part.  Products must fit a long.
+    Of rows that repeat an id, the one with the largest vector (compared
+    component by component) asks, and each of them can be found.
     """
     spark = vectors.sparkSession
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     clean = vectors.where("vec_id is not null").where(F.size("embedding") > 0).where(finite)
     clean = clean.select(F.col("vec_id").cast("long").alias("vec_id"), is_query.alias("asks"),
                          F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE)).alias("vector"))
-    asking = clean.where("asks")
+    asking = clean.where("asks").groupBy("vec_id").agg(F.max("vector").alias("vector"))
     blocks = max(1, -(-asking.count() // query_block))
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    answer = None
+    folder = fresh_work_path(spark, "top-products")
+    schema = "query_id long, vec_id long, score long, rank int"
+    spark.createDataFrame([], schema).write.parquet(folder)
     for block in range(blocks):
-        mine = asking.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).select("vec_id", "vector").collect()
+        mine = asking.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).collect()
         if not mine:
             continue
         ids = np.array([r.vec_id for r in mine], dtype=np.int64)
@@ -97,9 +126,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10, query_block:
                .groupBy("query_id").agg(F.min("low").alias("low")).collect()}
         cutoff = np.array([cut.get(i, -np.inf) for i in ids.tolist()])
         found = clean.select("vec_id", "vector").mapInArrow(
-            _sufficient_entries(ids, queries, cutoff), "query_id long, vec_id long, score long")
+            _sufficient_entries(ids, queries, cutoff, k), "query_id long, vec_id long, score long")
         best = found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
-        answer = best if answer is None else answer.unionAll(best)
-    if answer is None:
-        answer = spark.createDataFrame([], "query_id long, vec_id long, score long, rank int")
-    return answer.select("query_id", "rank", "vec_id", "score")
+        best.write.mode("append").parquet(folder)
+    return spark.read.schema(schema).parquet(folder).select("query_id", "rank", "vec_id", "score")

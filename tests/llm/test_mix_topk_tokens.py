@@ -76,6 +76,15 @@ def test_top_products_match_brute_force(spark):
     assert topk.top_products(vectors.where("vec_id < 0"), F.lit(True)).collect() == []
 
 
+def test_ties_repeated_ids_and_several_blocks(spark):
+    rows = [(i, [1.0, 0.5]) for i in range(3000)] + [(7, [2.0, 0.0]), (None, [9.0, 9.0]), (5000, [])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = topk.top_products(vectors, F.col("vec_id").isin(7, 9, 11), k=3, query_block=1).collect()
+    got = {q: [(r.rank, r.vec_id) for r in sorted(found, key=lambda r: r.rank) if r.query_id == q] for q in (7, 9, 11)}
+    assert got == {7: [(1, 0), (2, 1), (3, 2)], 9: [(1, 7), (2, 0), (3, 1)], 11: [(1, 7), (2, 0), (3, 1)]}
+    assert topk.top_products(vectors, F.lit(False)).collect() == []
+
+
 @pytest.fixture(scope="module")
 def rank_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
