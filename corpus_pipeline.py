@@ -5,6 +5,9 @@ predecessor kept and returns the documents it keeps; ``root`` holds the tables
 as ``<name>.parquet``.  ``run`` writes every stage's result to the session's
 shared folder and reads it again, so a lost executor never costs more than the
 stage at work.
+
+Stages know documents by ``doc_id``: rows without one are dropped by the first
+stage, and of several rows with one id a single one is kept.
 """
 
 from __future__ import annotations
@@ -20,7 +23,13 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop texts without letters and those whose best language has a probability below one half."""
+    """Drop texts without letters and those whose best language has a probability below one half.
+
+    If no document names its language there is nothing to learn from, and every text with a letter stays.
+    """
+    letters = docs.where("doc_id is not null and text rlike '\\\\p{L}'")
+    if letters.where("lang is not null").isEmpty():
+        return letters
     found = language.identify_languages(docs, docs)
     known = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
     return docs.join(known.select("doc_id"), "doc_id", "left_semi")
@@ -34,8 +43,13 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages that an earlier document holds; a document of which nothing is left goes."""
-    left = substrings.remove_repeated_passages(docs).where("n_words = 0 or n_removed < n_words")
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    # The other columns travel in one struct, so none can clash with a column that the operator adds.
+    others = [F.col(c) for c in docs.columns if c not in ("doc_id", "text")]
+    left = substrings.remove_repeated_passages(docs.select("doc_id", "text", F.struct(F.lit(0), *others).alias("others")))
+    columns = {c: F.col(c) if c in ("doc_id", "text") else F.col("others")[c] for c in docs.columns}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.length("text").cast("long")
+    return left.where("n_words = 0 or n_removed < n_words").select(*[c.alias(name) for name, c in columns.items()])
 
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
