@@ -72,3 +72,42 @@ def tenure_bands(snapshot: DataFrame, newest: DataFrame) -> DataFrame:
     band = F.when(years < 2, "0-1").when(years < 5, "2-4").when(years < 10, "5-9").otherwise("10+")
     dated = snapshot.crossJoin(F.broadcast(newest)).withColumn("tenure_band", band)
     return workforce_summary(dated, ("department_name", "group_name", "tenure_band"), with_hours=False)
+
+
+def reporting_chains(employees: DataFrame) -> DataFrame:
+    """Everybody's managers from the direct one upwards: ``employees`` with a ``chain`` of ids.
+
+    A chain ends above the last manager who is in the table, or where it comes
+    back to somebody it has passed; nobody is in their own chain.  Each round
+    appends the chain of the last manager, which doubles the length, so ten
+    levels take four joins.
+    """
+    known = employees.select(F.col("employee_id").alias("manager_id")).distinct()
+    above = F.when(F.col("manager_id") != F.col("employee_id"), F.array("manager_id")).otherwise(
+        F.array().cast("array<bigint>"))
+    with_manager = employees.join(known, "manager_id", "left_semi").withColumn("chain", above)
+    without = employees.join(known, "manager_id", "left_anti").withColumn("chain", F.array().cast("array<bigint>"))
+    chains, reach = with_manager.unionByName(without).checkpoint(), 1
+    while not chains.where(F.size("chain") >= reach).isEmpty():
+        further = chains.groupBy(F.col("employee_id").alias("top")).agg(F.max("chain").alias("further"))
+        longer = F.array_remove(F.array_distinct(F.concat("chain", F.coalesce("further", F.array()))), F.col("employee_id"))
+        chains = chains.join(further, F.try_element_at("chain", F.lit(-1)) == F.col("top"), "left").withColumn(
+            "chain", longer).drop("top", "further").checkpoint()
+        reach *= 2
+    return chains
+
+
+def reporting_line_totals(employees: DataFrame, pay: DataFrame) -> DataFrame:
+    """Headcount, levels and mean pay of all who report to each manager, directly or not."""
+    people = reporting_chains(employees.select("employee_id", "manager_id", "job_title", "current_flag"))
+    reports = people.join(latest_pay(pay), "employee_id", "left").select(
+        "current_flag", "rate", F.posexplode("chain").alias("below", "manager"))
+    totals = reports.groupBy("manager").agg(
+        F.count(F.when(F.col("below") == 0, 1)).alias("direct_reports"),
+        F.count(F.lit(1)).alias("total_reports"),
+        F.count(F.when(F.col("current_flag"), 1)).alias("current_reports"),
+        (F.max("below") + 1).alias("levels_below"),
+        F.try_divide(F.sum("rate").cast("double"), F.count("rate")).alias("mean_rate"))
+    return people.join(totals, F.col("employee_id") == F.col("manager")).select(
+        "employee_id", "job_title", "direct_reports", "total_reports", "current_reports",
+        F.size("chain").alias("levels_above"), "levels_below", "mean_rate")

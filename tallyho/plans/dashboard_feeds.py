@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.operators import baskets, dashboards, headcount, rfm, workforce
+from tallyho.operators import baskets, dashboards, demand, headcount, lapse, rfm, workforce
 from tallyho.session import fresh_work_path, source_key, work_path
 from tallyho.sources import Tables
 from tallyho.sources.sinks import (merge_by_key, publish_extracts, read_extract, read_keyed_extract,
@@ -163,6 +163,29 @@ def department_headcount_monthly(spark: SparkSession, root: str) -> DataFrame:
     return headcount.department_headcount(Tables(spark, root).department_history)
 
 
+def reporting_line_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Headcount, levels and mean pay below each manager, through all levels of the reporting line."""
+    t = Tables(spark, root)
+    return workforce.reporting_line_totals(t.employee, t.pay_history)
+
+
+def customer_product_offers(spark: SparkSession, root: str) -> DataFrame:
+    """The five products to offer each customer next, by what orders combine with the products they have."""
+    t = Tables(spark, root)
+    return baskets.customer_offers(t.order_header, t.order_detail, t.product)
+
+
+def product_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Units of each product to expect in the next three months, and a year of earlier forecasts beside the sales."""
+    t = Tables(spark, root)
+    return demand.demand_forecast(t.order_header, t.order_detail)
+
+
+def customer_lapse_risk(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each active customer is to order nothing for a year, today and a year ago with the outcome."""
+    return lapse.lapse_risk(Tables(spark, root).order_header)
+
+
 def dashboard_measures(spark: SparkSession, root: str) -> DataFrame:
     """The measures shown on top of the HR, sales and RFM feeds, as (dashboard, measure, value).
 
@@ -368,3 +391,42 @@ SELECT month_end, department_name, CAST(sum(here) AS BIGINT) AS headcount, CAST(
        CAST(sum(gone) AS BIGINT) AS leavers
 FROM moved GROUP BY month_end, department_name
 """
+
+REPORTING_LINE_TOTALS_SQL = """
+WITH RECURSIVE up AS (
+  SELECT e.employee_id, m.employee_id AS manager, 1 AS steps, [m.employee_id] AS seen
+  FROM employee e JOIN employee m ON m.employee_id = e.manager_id AND m.employee_id <> e.employee_id
+  UNION ALL
+  SELECT up.employee_id, m.employee_id, steps + 1, list_append(seen, m.employee_id)
+  FROM up JOIN employee e ON e.employee_id = up.manager JOIN employee m ON m.employee_id = e.manager_id
+  WHERE m.employee_id <> up.employee_id AND NOT list_contains(seen, m.employee_id)),
+pay AS (SELECT employee_id, arg_max(rate, {'day': modified_date, 'record': record_id}) AS rate FROM pay_history GROUP BY 1),
+above AS (SELECT employee_id, max(steps) AS levels FROM up GROUP BY 1)
+SELECT m.employee_id, m.job_title, count(*) FILTER (steps = 1) AS direct_reports, count(*) AS total_reports,
+       count(*) FILTER (e.current_flag) AS current_reports, coalesce(any_value(above.levels), 0) AS levels_above,
+       max(steps) AS levels_below, CAST(sum(rate) AS DOUBLE) / nullif(count(rate), 0) AS mean_rate
+FROM up JOIN employee m ON m.employee_id = up.manager JOIN employee e ON e.employee_id = up.employee_id
+LEFT JOIN pay ON pay.employee_id = e.employee_id LEFT JOIN above ON above.employee_id = m.employee_id
+GROUP BY m.employee_id, m.job_title
+"""
+
+CUSTOMER_PRODUCT_OFFERS_SQL = """
+WITH held AS (SELECT DISTINCT order_id, product_id FROM order_detail),
+alone AS (SELECT product_id, count(*) AS n FROM held GROUP BY 1),
+shares AS (
+  SELECT a.product_id AS q, b.product_id AS p, (2000000 * count(*) + any_value(n)) // (2 * any_value(n)) AS share
+  FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id <> b.product_id
+  JOIN alone ON alone.product_id = a.product_id GROUP BY 1, 2),
+has AS (SELECT DISTINCT customer_id, product_id FROM order_header JOIN held USING (order_id)),
+scores AS (
+  SELECT customer_id, p, sum(share) AS score FROM has JOIN shares ON q = product_id
+  WHERE p IN (SELECT product_id FROM product WHERE sell_end_date IS NULL
+              OR sell_end_date > (SELECT CAST(max(order_ts) AS DATE) FROM order_header))
+  GROUP BY 1, 2 HAVING sum(share) > 0),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, p) AS offer_rank
+  FROM scores s WHERE NOT EXISTS (SELECT 1 FROM has h WHERE h.customer_id = s.customer_id AND h.product_id = s.p))
+SELECT customer_id, CAST(offer_rank AS INTEGER) AS offer_rank, p AS product_id,
+       CAST(CAST(score AS DECIMAL(20,0)) * 0.000001 AS DECIMAL(20,6)) AS score
+FROM ranked WHERE offer_rank <= 5
+"""
