@@ -1,6 +1,8 @@
 """Evaluation: the published confusion counts reproduce the published report;
 ROC area example with a tie; ROC laws."""
 
+import pytest
+
 from tallyho.operators import evaluation
 
 
@@ -36,3 +38,13 @@ def test_confusion_has_all_cells(spark):
     df = evaluation.with_prediction(spark.createDataFrame([(1, 0.9), (1, 0.8)], "label int, score double"))
     cells = {(r["actual"], r["predicted"]): r["n"] for r in evaluation.confusion_matrix(df).collect()}
     assert cells == {(0, 0): 0, (0, 1): 0, (1, 0): 0, (1, 1): 2}
+
+
+def test_report_tells_false_alarms_from_misses(spark):
+    rows = [(0, 0)] * 5 + [(0, 1)] * 3 + [(1, 0)] + [(1, 1)] * 2
+    report = evaluation.classification_report(spark.createDataFrame(rows, "label int, prediction int"))
+    got = {r.label: tuple(r)[1:] for r in report.collect()}
+    assert got["0"][:2] == (5 / 6, 5 / 8) and got["0"][3] == 8
+    assert got["1"][:2] == (2 / 5, 2 / 3) and got["1"][3] == 3
+    assert got["accuracy"] == (None, None, 7 / 11, 11)
+    assert got["weighted avg"][1] == pytest.approx(7 / 11)

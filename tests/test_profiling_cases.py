@@ -4,8 +4,12 @@ missing, NULL-equal duplicates, constant-column correlations, class balance."""
 import math
 
 import numpy as np
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 
 from tallyho.operators import profiling
+from tallyho.plans import cohort_profile
+from tallyho.sources.schemas import SCHEMAS
 
 
 def test_boxplot_example_exact_and_approx(spark):
@@ -56,3 +60,15 @@ def test_class_balance_and_majority(spark):
     tie = spark.createDataFrame([(1,), (0,)], "y int")
     m = profiling.majority_baseline(tie, "y").first()
     assert (m["class"], m["accuracy"]) == (0, 0.5)
+
+
+def test_profile_of_every_table_counts_present_values(spark, sf001):
+    found = {}
+    for r in cohort_profile.table_profile(spark, sf001).collect():
+        found.setdefault(r.table_name, {})[r.column] = (r.dtype, r.n_rows, r.non_null)
+    assert sorted(found) == sorted(SCHEMAS)
+    for table, columns in found.items():
+        rows = pq.read_table(f"{sf001}/{table}.parquet")
+        present = {name: len(rows) - pc.sum(pc.is_null(rows[name], nan_is_null=True)).as_py() for name in rows.column_names}
+        assert {c: (n, there) for c, (_, n, there) in columns.items()} == {c: (len(rows), n) for c, n in present.items()}
+        assert {c: kind for c, (kind, _, _) in columns.items()} == dict(spark.createDataFrame([], SCHEMAS[table]).dtypes)
