@@ -4,10 +4,12 @@ Two linked sets share a run among the first few of each in one common order, so
 sets that list the same early run form a group.  Runs that many texts hold come
 last in that order, which keeps groups small.  Long sets are dealt by hash into
 more parts than the runs in which linked sets can differ, so they share a whole
-part and are grouped by that.  Each group is a tree: a node holds the combined bitmap of its sets' runs, their range of sizes and their
-classes.  The tree is walked against itself from the top; a pair of nodes whose
-bitmaps and sizes rule out a link is dropped with everything below it, and what
-remains is compared run by run.
+part and are grouped by that.  Each group is a tree: a node holds the combined
+bitmap of its sets' runs, their range of sizes and their classes.  The tree is
+walked against itself from the top; a pair of nodes whose bitmaps and sizes rule
+out a link is dropped with everything below it.  Two single sets are held
+against each other by their parities, which bound the runs that only one of
+them has, and what remains is compared run by run.
 
 Before that, each group's sets are compared with one of them.  That links most
 of a large group of edited copies, and pairs within one class need no look.
@@ -19,7 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyho.llm.id_filter import probably_among
@@ -40,6 +42,7 @@ COMMON_IN_CHUNK, MOST_COMMON = 8, 1 << 16
 
 _U = np.uint64
 _BITS = [f"b{i}" for i in range(BITMAP_LONGS)]
+_PARITIES = [f"p{i}" for i in range(BITMAP_LONGS)]
 
 
 def _text_runs(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -121,11 +124,12 @@ def _whole_parts(texts: np.ndarray, runs: np.ndarray, n: np.ndarray) -> tuple[np
 
 
 def _signed_rows(length: int, percent: int, common: np.ndarray) -> Callable:
-    """(doc_id, n, digest, groups, extra, bitmap) of every text.
+    """(doc_id, n, digest, leads, groups, extra, bitmap, parities) of every text.
 
     ``groups`` lists the early runs or parts of which a linked set must share
-    one; only the first of equal sets in a chunk lists them.  ``extra`` is how
-    many runs share a bit of the bitmap with another.
+    one; only the first of equal sets in a chunk ``leads`` and lists them.
+    ``extra`` is how many runs share a bit of the bitmap with another; a parity
+    tells whether an odd number of runs falls on the bit.
     """
     by_parts = percent >= 80
     longest = LONG_SET * 5 // 4 if by_parts else np.inf
@@ -149,15 +153,14 @@ def _signed_rows(length: int, percent: int, common: np.ndarray) -> Callable:
                     order = np.argsort(group_of, kind="stable")
                     group_of, groups = group_of[order], groups[order]
                 cells = 64 * BITMAP_LONGS
-                bitmap = np.zeros(n_texts * cells, dtype=np.uint8)
-                bitmap[texts * cells + (runs % _U(cells)).astype(np.int64)] = 1
-                extra = n - bitmap.reshape(n_texts, cells).sum(axis=1, dtype=np.int64)
-                longs = np.packbits(bitmap).view(np.int64).reshape(n_texts, BITMAP_LONGS)
+                held = np.bincount(texts * cells + (runs % _U(cells)).astype(np.int64), minlength=n_texts * cells)
+                extra = n - np.count_nonzero(held.reshape(n_texts, cells), axis=1)
+                bitmap, parities = (np.packbits(x).view(np.int64).reshape(n_texts, BITMAP_LONGS) for x in (held > 0, held & 1 > 0))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[at:to], pa.array(n), pa.array(digest),
+                    [batch.column("doc_id")[at:to], pa.array(n), pa.array(digest), pa.array(leads),
                      _lists(groups, np.searchsorted(group_of, np.arange(n_texts + 1))), pa.array(extra),
-                     *[pa.array(longs[:, i]) for i in range(BITMAP_LONGS)]],
-                    ["doc_id", "n", "digest", "groups", "extra", *_BITS])
+                     *[pa.array(x[:, i]) for x in (bitmap, parities) for i in range(BITMAP_LONGS)]],
+                    ["doc_id", "n", "digest", "leads", "groups", "extra", *_BITS, *_PARITIES])
 
     return rows
 
@@ -181,10 +184,17 @@ def _may_link(percent: int) -> Column:
     return (overlap * (100 + percent) >= (F.col("a.least") + F.col("b.least")) * percent) & ~one_class
 
 
+def _sets_may_link(percent: int) -> Column:
+    """Whether the sets ``a`` and ``b`` may be linked: each run that only one of them has changes one parity."""
+    differ = sum(F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in _PARITIES)
+    return ((differ * (100 + percent) <= (F.col("a.n") + F.col("b.n")) * (100 - percent))
+            & (F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent))
+
+
 def _verified(pairs: DataFrame, runs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets overlap enough."""
-    left = runs.select(F.col("digest").alias("a"), F.col("runs").alias("runs_a"))
-    right = runs.select(F.col("digest").alias("b"), F.col("runs").alias("runs_b"))
+    """The pairs (a, b) whose sets overlap enough; only the runs of sets in ``pairs`` are moved."""
+    left, right = (probably_among(runs.select(F.col("digest").alias(x), F.col("runs").alias(f"runs_{x}")), x, pairs)
+                   for x in ("a", "b"))
     both = F.size(F.array_intersect("runs_a", "runs_b"))
     return pairs.join(left, "a").join(right, "b").where(
         both * 100 >= (F.size("runs_a") + F.size("runs_b") - both) * percent).select("a", "b")
@@ -210,16 +220,18 @@ def _tree_pairs(groups: DataFrame, marks: DataFrame, percent: int, scratch: Scra
                            .withColumn("place", F.monotonically_increasing_id()))
     pairs = None
     for level in range(LEVELS, -1, -1):
-        nodes = _nodes(members, FANOUT**level)
+        nodes = _nodes(members, FANOUT**level) if level else members.select(
+            "run", F.col("place").alias("node"), "digest", "class_id", "n", *_PARITIES)
         if pairs is None:
             found = nodes.alias("a").join(nodes.alias("b"), "run")
         else:
             parent = F.expr(f"node div {FANOUT}")
             found = (pairs.join(nodes.withColumn("left", parent).alias("a"), ["run", "left"])
                      .join(nodes.withColumn("right", parent).alias("b"), ["run", "right"]))
-        found = found.where("a.node <= b.node" if level else "a.node < b.node").where(_may_link(percent))
         if level:
+            found = found.where("a.node <= b.node").where(_may_link(percent))
             pairs = found.select("run", F.col("a.node").alias("left"), F.col("b.node").alias("right"))
+    found = found.where("a.node < b.node AND a.class_id <> b.class_id").where(_sets_may_link(percent))
     return found.select(*_pairs("a.digest", "b.digest")).distinct()
 
 
@@ -229,12 +241,11 @@ def _centre_pairs(groups: DataFrame, marks: DataFrame, by: Column, percent: int)
         F.max(F.struct(by.alias("by"), "digest", "class_id")).alias("centre"))
     pairs = groups.join(centre, "run").where("class_id <> centre.class_id").select(
         *_pairs("digest", "centre.digest")).distinct()
-    single = marks.withColumns({"least": F.col("n"), "most": F.col("n"), "class_low": F.col("digest"),
-                                "class_high": F.col("digest")})
+    single = marks.select("digest", "n", *_PARITIES)
     return (pairs.withColumnsRenamed({"a": "left", "b": "right"})
             .join(single.withColumn("left", F.col("digest")).alias("a"), "left")
             .join(single.withColumn("right", F.col("digest")).alias("b"), "right")
-            .where(_may_link(percent)).select(F.col("left").alias("a"), F.col("right").alias("b")))
+            .where(_sets_may_link(percent)).select(F.col("left").alias("a"), F.col("right").alias("b")))
 
 
 def _open_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -250,12 +261,14 @@ def _open_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
 
 def _links(texts: DataFrame, signed: DataFrame, first: DataFrame, length: int, percent: int, scratch: Scratch) -> DataFrame:
     """All pairs (a, b) of different sets needed to connect what links connect."""
-    listed = signed.select("digest", F.explode("groups").alias("run"))
-    shared = scratch.keep(listed.groupBy("run").agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
-                          .where("low < high").select("run"))
-    groups = scratch.keep(probably_among(listed, "run", shared).join(shared, "run", "left_semi").distinct())
+    # Of equal sets one is enough.  Most runs are listed once, so they are shuffled a single time.
+    listed = probably_among(signed, "doc_id", first.select(F.col("leader").alias("doc_id"))).select(
+        "digest", F.explode("groups").alias("run"))
+    same_run = Window.partitionBy("run")
+    groups = scratch.keep(listed.withColumns({"low": F.min("digest").over(same_run), "high": F.max("digest").over(same_run)})
+                          .where("low < high").select("run", "digest").distinct())
     meets = scratch.keep(groups.groupBy("digest").agg(F.count("*").alias("meets")).join(first, "digest"))
-    marks = scratch.keep(probably_among(signed, "digest", meets).drop("groups", "doc_id").join(
+    marks = scratch.keep(probably_among(signed, "digest", meets).drop("groups", "doc_id", "leads").join(
         meets.select("digest", "meets"), "digest").dropDuplicates(["digest"]))
     runs = scratch.keep(probably_among(texts, "doc_id", meets).mapInArrow(
         _run_lists(length), "digest long, runs array<long>"))
@@ -291,8 +304,10 @@ def linked_components(docs: DataFrame, percent: int = PERCENT, length: int = RUN
                               dtype=np.int64).view(_U))
     signed = scratch.keep(texts.mapInArrow(
         _signed_rows(length, percent, common),
-        "doc_id long, n long, digest long, groups array<long>, extra long, " + ", ".join(f"{b} long" for b in _BITS)))
-    first = scratch.keep(signed.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
+        "doc_id long, n long, digest long, leads boolean, groups array<long>, extra long, "
+        + ", ".join(f"{b} long" for b in _BITS + _PARITIES)))
+    first = scratch.keep(signed.where("n > 0").groupBy("digest").agg(
+        F.min("doc_id").alias("doc_id"), F.min(F.when(F.col("leads"), F.col("doc_id"))).alias("leader")))
     links = _links(texts, signed, first, length, percent, scratch)
     classes = connected_classes(links).withColumnRenamed("doc_id", "digest")
     sets = first.join(classes, "digest", "left").withColumn("class_id", F.coalesce("class_id", "digest"))

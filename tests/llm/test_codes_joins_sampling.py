@@ -108,6 +108,17 @@ def test_repeated_ids_and_an_empty_table_are_joined(spark):
     assert joined(spark, []) == []
 
 
+def test_texts_below_the_similarity_are_ruled_out_before_their_runs_are_compared(spark, monkeypatch):
+    rng = random.Random(4)
+    base = [f"w{rng.randrange(10**6)}" for _ in range(700)]
+    # Made-up texts: each has its own last sixth, so any two have a similarity of about 0.7.
+    rows = [(i, " ".join(base[:580] + [f"own{i}x{k}" for k in range(120)])) for i in range(12)]
+    compared, verified = [], set_joins._verified
+    monkeypatch.setattr(set_joins, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+    assert joined(spark, rows) == [(i, 696, i) for i in range(12)]
+    assert sum(compared) == 0
+
+
 def test_id_filter_keeps_all_wanted_rows(spark):
     rows = spark.range(20000).withColumnRenamed("id", "k")
     left = {r.k for r in id_filter.probably_among(rows, "k", rows.where("k % 100 = 0")).collect()}
