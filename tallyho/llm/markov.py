@@ -20,13 +20,12 @@ from pyspark.sql import functions as F
 from tallyho.llm.words import Words, hash_ranges, mix, word_chunks
 
 STATES = 8
-ROUNDS = 2
+ROUNDS = 7
 FIRST_BYTES, SHARED_CLASSES = 3, 1024
 #: A word counts as frequent from this share of all tokens; so there are two million of them at most.
 FREQUENT = 5e-7
 OWN_CLASSES = 4096
 SEGMENT = 64
-START_DOCS = 1000
 SCORE_CHUNK_BYTES = 8_000_000
 
 END = np.int64(-(2**62) - 7)  # stands for the end of a text among the word hashes
@@ -155,18 +154,20 @@ def _expected_count_rows(vocabulary: Vocabulary, chain: Chain, end: int) -> Call
     return rows
 
 
+def _first_chain(vocabulary: Vocabulary) -> Chain:
+    """States that stay for a while and emit each class by its corpus count times a random factor."""
+    own = vocabulary.own >= 0
+    mass = np.ones(vocabulary.n_own + SHARED_CLASSES)
+    mass[vocabulary.own[own]] += vocabulary.counts[own]
+    mass[vocabulary.n_own:] = vocabulary.shared_mass
+    factors = np.random.default_rng(5).gamma(2.0, 1.0, (len(mass), STATES))
+    return Chain.from_counts(np.ones(STATES), 1 + 50 * np.eye(STATES), mass[:, None] * factors)
+
+
 def _train(texts: DataFrame, vocabulary: Vocabulary, end: int) -> Chain:
-    """Start from a few texts on the driver, then run Baum-Welch rounds over all training texts."""
-    random = np.random.default_rng(5)
-    n_classes = vocabulary.n_own + SHARED_CLASSES
-    chain = Chain.from_counts(np.ones(STATES), 1 + 50 * np.eye(STATES), random.gamma(2.0, 1.0, (n_classes, STATES)))
-    few = texts.select(F.substring("text", 1, 5000).alias("text"), F.xxhash64("doc_id").alias("place")).orderBy(
-        "place", "text").limit(START_DOCS).toArrow()
-    segments = [_segments(vocabulary.look_up(*_hashes_and_classes(w))[1], w.first, end)
-                for _, _, w in word_chunks(few["text"], lower=True)]
-    for _ in range(15 if segments else 0):
-        parts = [chain.expected_counts(s) for s in segments]
-        chain = Chain.from_counts(*(sum(x) for x in zip(*parts)))
+    """Baum-Welch rounds, each over all training texts."""
+    chain = _first_chain(vocabulary)
+    n_classes = len(chain.emit)
     names = [f"s{i}" for i in range(STATES)]
     for _ in range(ROUNDS):
         counts = texts.select("text").mapInArrow(_expected_count_rows(vocabulary, chain, end),

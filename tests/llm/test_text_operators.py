@@ -4,6 +4,7 @@ import itertools
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -201,6 +202,25 @@ def test_likelihood_bases_are_exact_and_the_model_is_better(spark):
     assert sum(found[i].score > found[i].base_score for i in range(100, 120)) >= 18
 
 
+def test_the_model_learns_from_whole_training_texts(spark):
+    import numpy as np
+    from tallyho.llm.words import word_chunks
+
+    texts = [(i, prose(i, 60) + " " + prose(90 + i, 1500, 30 + i)) for i in range(8)]
+    [(_, _, words)] = word_chunks(pa.array([t for _, t in texts]), lower=True)
+    hashes, shared = markov._hashes_and_classes(words)
+    known, counts = np.unique(np.append(hashes, [markov.END] * len(texts)), return_counts=True)
+    vocabulary = markov.Vocabulary(known, counts, np.arange(len(known)), np.ones(markov.SHARED_CLASSES), len(known))
+    end = int(np.searchsorted(known, markov.END))
+    want = markov._first_chain(vocabulary)
+    segments = markov._segments(vocabulary.look_up(hashes, shared)[1], words.first, end)
+    for _ in range(markov.ROUNDS):
+        want = markov.Chain.from_counts(*want.expected_counts(segments))
+    got = markov._train(frame(spark, texts), vocabulary, end)
+    for part in ("start", "move", "emit"):
+        assert np.allclose(getattr(got, part), getattr(want, part), atol=1e-6)
+
+
 def test_forward_recursion_equals_the_sum_over_all_paths():
     import numpy as np
 
