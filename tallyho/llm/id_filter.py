@@ -22,7 +22,8 @@ def probably_among(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     A Bloom filter of fixed size is broadcast, so rows that no later join needs
     leave in the scan, before their texts are shuffled.  Rows of wanted keys
     always stay; the more keys, the more others stay too, which only costs
-    their transport.  Null keys leave.
+    their transport.  Null keys leave.  A semi join of the result would be
+    planned before the filter and shuffle all rows; an inner join is not.
     """
     cell, mask = _cell_and_mask(key)
     cells = wanted.where(F.col(key).isNotNull()).select(cell.alias("_cell"), mask.alias("_mask")).groupBy("_cell").agg(

@@ -239,10 +239,11 @@ def _links(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     members = distinct.select("doc_id", F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     shared = _stored(members.join(sizes, "band"))
-    meets = shared.groupBy("doc_id").agg(F.sum("n").alias("meets"))
+    meets = _stored(shared.groupBy("doc_id").agg(F.sum("n").alias("meets")))
     marks = distinct.drop("bands", "digest").join(meets, "doc_id").withColumn("class_id", F.col("doc_id"))
     shared = _stored(shared.drop("n").join(marks, "doc_id"))
-    bags = _stored(probably_among(texts, "doc_id", meets).join(meets.select("doc_id"), "doc_id", "left_semi").mapInArrow(
+    # No exact join here: it would shuffle all texts, and the few bags too many meet no pair.
+    bags = _stored(probably_among(texts, "doc_id", meets).mapInArrow(
         _bag_rows, "doc_id long, bag array<int>").dropDuplicates(["doc_id"]))
     links = None
     for done, leaders in LEADERS:

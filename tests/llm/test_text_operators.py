@@ -239,6 +239,26 @@ def test_forward_recursion_equals_the_sum_over_all_paths():
         assert value == pytest.approx(np.log10(total))
 
 
+def test_near_copies_shuffle_no_texts(spark, monkeypatch):
+    plans, stored = [], near_copies._stored
+
+    def noted(rows):
+        if rows.columns == ["doc_id", "bag"]:
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return stored(rows)
+
+    monkeypatch.setattr(near_copies, "_stored", noted)
+    text, limit = prose(1, 80), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = near_copies.near_copy_classes(frame(spark, [(1, text), (2, text + " end"), (3, prose(2, 80))])).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sorted(map(tuple, got)) == [(1, 1), (2, 1), (3, 3)]
+    [plan] = plans
+    assert "hashpartitioning(doc_id" not in plan[plan.index("MapInArrow"):]
+
+
 def test_empty_tables(spark):
     none = frame(spark, [(1, "x")]).where("doc_id = 0")
     labels = none.select("doc_id", F.lit(1).alias("label"))
