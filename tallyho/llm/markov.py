@@ -25,7 +25,9 @@ FIRST_BYTES, SHARED_CLASSES = 3, 1024
 #: A word counts as frequent from this share of all tokens; so there are two million of them at most.
 FREQUENT = 5e-7
 OWN_CLASSES = 4096
+CLASS_TYPE = np.dtype(np.int16)
 SEGMENT = 64
+SEGMENTS_AT_ONCE = 6000
 SCORE_CHUNK_BYTES = 8_000_000
 
 END = np.int64(-(2**62) - 7)  # stands for the end of a text among the word hashes
@@ -77,27 +79,29 @@ class Chain:
 
     def expected_counts(self, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Expected starts, moves and emissions of segments (rows) of classes; -1 fills up."""
-        known = classes >= 0
-        seen = np.where(known[..., None], self.emit[classes], 1.0)
-        alpha, scale = np.empty_like(seen), np.empty(classes.shape)
-        now = np.broadcast_to(self.start, (len(classes), len(self.start)))
-        for t in range(classes.shape[1]):
-            now = (now @ self.move) * seen[:, t]
-            scale[:, t] = now.sum(axis=1)
-            now = now / scale[:, t, None]
-            alpha[:, t] = now
-        moves, beta = np.zeros_like(self.move), np.ones((len(classes), len(self.start)))
-        gamma = np.empty_like(seen)
-        for t in range(classes.shape[1] - 1, -1, -1):
-            gamma[:, t] = alpha[:, t] * beta * known[:, t, None]
-            ahead = seen[:, t] * beta / scale[:, t, None]
-            before = alpha[:, t - 1] if t else np.broadcast_to(self.start, beta.shape)
-            moves += self.move * ((before * known[:, t, None]).T @ ahead)
-            beta = ahead @ self.move.T
-        flat = np.where(known, classes, 0).ravel()
-        emissions = np.stack([np.bincount(flat, gamma[..., s].ravel(), minlength=len(self.emit))
-                              for s in range(len(self.start))], axis=1)
-        return (self.start * beta).sum(axis=0), moves, emissions
+        none = len(self.emit)  # the class that fills up, which any state emits
+        classes = np.where(classes < 0, none, classes).T.copy()
+        emit = np.append(self.emit.T, np.ones((len(self.start), 1)), axis=1)
+        start = np.repeat(self.start[:, None], classes.shape[1], axis=1)
+        seen = np.empty((len(classes), *start.shape))  # [place, state, segment]
+        alpha, now = np.empty_like(seen), start
+        for t, row in enumerate(classes):
+            seen[t] = emit[:, row]
+            now = (self.move.T @ now) * seen[t]
+            scale = 1 / now.sum(axis=0)
+            now *= scale
+            seen[t] *= scale
+            alpha[t] = now
+        moves, beta = np.zeros_like(self.move), np.ones_like(start)
+        for t in range(len(classes) - 1, -1, -1):
+            alpha[t] *= beta
+            ahead = seen[t] * beta
+            before = alpha[t - 1] if t else start
+            moves += (before * (classes[t] < none)) @ ahead.T
+            beta = self.move @ ahead
+        emissions = np.stack([np.bincount(classes.ravel(), alpha[:, s].ravel(), minlength=none + 1)[:none]
+                              for s in range(len(start))], axis=1)
+        return (start * beta).sum(axis=1), self.move * moves, emissions
 
     @staticmethod
     def from_counts(starts: np.ndarray, moves: np.ndarray, emissions: np.ndarray) -> Chain:
@@ -128,23 +132,37 @@ class Chain:
 
 def _segments(classes: np.ndarray, first: np.ndarray, end: int) -> np.ndarray:
     """The texts' classes, each with its end, in rows of ``SEGMENT``; -1 fills up the last."""
-    with_end = np.insert(classes, first[1:], end)
     sizes = np.diff(first) + 1
-    rows = np.concatenate([[0], np.cumsum(-(-sizes // SEGMENT))])
-    out = np.full(rows[-1] * SEGMENT, -1, dtype=np.int64)
-    begin = np.concatenate([[0], np.cumsum(sizes)])[:-1]
-    out[np.arange(len(with_end)) + np.repeat(rows[:-1] * SEGMENT - begin, sizes)] = with_end
-    return out.reshape(-1, SEGMENT)
+    rows = -(-sizes // SEGMENT)
+    used = np.full(rows.sum(), SEGMENT)
+    used[np.cumsum(rows) - 1] = sizes - (rows - 1) * SEGMENT
+    out = np.full((len(used), SEGMENT), -1, dtype=classes.dtype)
+    out[np.arange(SEGMENT) < used[:, None]] = np.insert(classes, first[1:], end)
+    return out
 
 
-def _expected_count_rows(vocabulary: Vocabulary, chain: Chain, end: int) -> Callable:
+def _class_rows(vocabulary: Vocabulary) -> Callable:
+    """Every text's classes, two bytes a word, so at most about as much as the text itself."""
+    def rows(batches):
+        for batch in batches:
+            for at, to, words in word_chunks(batch.column("text"), lower=True):
+                _, classes = vocabulary.look_up(*_hashes_and_classes(words))
+                borders = (words.first * CLASS_TYPE.itemsize).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.Array.from_buffers(
+                    pa.binary(), to - at, [None, pa.py_buffer(borders), pa.py_buffer(classes.astype(CLASS_TYPE))])], ["classes"])
+    return rows
+
+
+def _expected_count_rows(chain: Chain, end: int) -> Callable:
     """(kind, s0, s1, ...): a task's expected emissions by class, moves (-1 - state) and starts (-1000)."""
     def rows(batches):
         starts, moves, emissions = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros_like(chain.emit)
         for batch in batches:
-            for _, _, words in word_chunks(batch.column("text"), lower=True):
-                _, classes = vocabulary.look_up(*_hashes_and_classes(words))
-                found = chain.expected_counts(_segments(classes, words.first, end))
+            texts = batch.column("classes").to_pylist()
+            first = np.cumsum([0, *map(len, texts)]) // CLASS_TYPE.itemsize
+            segments = _segments(np.frombuffer(b"".join(texts), dtype=CLASS_TYPE), first, end)
+            for at in range(0, len(segments), SEGMENTS_AT_ONCE):
+                found = chain.expected_counts(segments[at:at + SEGMENTS_AT_ONCE])
                 starts, moves, emissions = starts + found[0], moves + found[1], emissions + found[2]
         used = np.flatnonzero(emissions.any(axis=1))
         values = np.concatenate([emissions[used], moves, starts[None]])
@@ -165,13 +183,13 @@ def _first_chain(vocabulary: Vocabulary) -> Chain:
 
 
 def _train(texts: DataFrame, vocabulary: Vocabulary, end: int) -> Chain:
-    """Baum-Welch rounds, each over all training texts."""
+    """Baum-Welch rounds, each over all training texts, whose words are looked up once."""
+    classes = texts.select("text").mapInArrow(_class_rows(vocabulary), "classes binary").checkpoint()
     chain = _first_chain(vocabulary)
     n_classes = len(chain.emit)
     names = [f"s{i}" for i in range(STATES)]
     for _ in range(ROUNDS):
-        counts = texts.select("text").mapInArrow(_expected_count_rows(vocabulary, chain, end),
-                                                 ", ".join(["kind long", *(f"{n} double" for n in names)]))
+        counts = classes.mapInArrow(_expected_count_rows(chain, end), ", ".join(["kind long", *(f"{n} double" for n in names)]))
         moves, starts, emissions = np.zeros((STATES, STATES)), np.zeros(STATES), np.zeros((n_classes, STATES))
         for row in counts.groupBy("kind").agg(*[F.sum(n).alias(n) for n in names]).collect():
             if row[0] >= 0:

@@ -221,6 +221,24 @@ def test_the_model_learns_from_whole_training_texts(spark):
         assert np.allclose(getattr(got, part), getattr(want, part), atol=1e-6)
 
 
+def test_training_reads_its_texts_once(spark):
+    import numpy as np
+
+    texts = [(1, None), (2, ""), (3, " \n "), *((i, prose(i, 100)) for i in range(4, 20))]
+    read = spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    known = np.array([markov.END])
+    vocabulary = markov.Vocabulary(known, np.array([len(texts)]), np.array([0]), np.ones(markov.SHARED_CLASSES), 1)
+    chain = markov._train(frame(spark, texts).select("text").mapInArrow(watched, "text string"), vocabulary, 0)
+    assert read.value == len(texts)
+    assert np.allclose(chain.emit.sum(axis=0), 1)
+
+
 def test_forward_recursion_equals_the_sum_over_all_paths():
     import numpy as np
 
