@@ -32,13 +32,15 @@ from tallyho.llm.words import Words, full_windows, join_hashes, mix, window_hash
 RUN_WORDS = 5
 PERCENT = 80
 BITMAP_LONGS = 16
+#: Texts are hashed in small chunks, which keeps tasks small: the counts behind a bitmap take 8 KB even for a short text.
+CHUNK_BYTES, CHUNK_TEXTS = 500_000, 512
 #: Sets of this size and more are grouped by parts of 1.7 runs (3.4 at the end of a doubling of the size).
 LONG_SET = 1024
 RUNS_PER_PART = 1.7
 #: Children of a tree node, and levels above the sets.
 FANOUT, LEVELS = 32, 2
-#: Runs in at least this many texts of one chunk may be common; so many of the most frequent are listed.
-COMMON_IN_CHUNK, MOST_COMMON = 8, 1 << 16
+#: Runs in at least this many texts of so many bytes may be common; so many of the most frequent are listed.
+COMMON_IN_TEXTS, COUNTED_BYTES, MOST_COMMON = 8, 2_000_000, 1 << 16
 
 _U = np.uint64
 _BITS = [f"b{i}" for i in range(BITMAP_LONGS)]
@@ -75,13 +77,22 @@ def _sets(words: Words, length: int, common: np.ndarray | None = None) -> tuple[
 
 
 def _common_rows(length: int) -> Callable:
-    """(run, n): runs that several texts of one chunk hold."""
+    """(run, n): runs that several neighbouring texts hold."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, words in word_chunks(batch.column("text"), lower=True):
-                runs, n = np.unique(_sets(words, length)[1], return_counts=True)
-                often = n >= COMMON_IN_CHUNK
-                yield pa.RecordBatch.from_arrays([pa.array(runs[often].view(np.int64)), pa.array(n[often])], ["run", "n"])
+            found, size = [], 0
+            for _, to, words in word_chunks(batch.column("text"), lower=True, chunk_bytes=CHUNK_BYTES):
+                found.append(_sets(words, length)[1])
+                size += len(words.data)
+                if size < COUNTED_BYTES and to < batch.num_rows:
+                    continue
+                runs = np.concatenate(found)
+                found, size = [], 0
+                runs.sort()
+                apart = COMMON_IN_TEXTS - 1
+                often = np.unique(runs[apart:][runs[apart:] == runs[:-apart]])
+                n = np.searchsorted(runs, often, side="right") - np.searchsorted(runs, often)
+                yield pa.RecordBatch.from_arrays([pa.array(often.view(np.int64)), pa.array(n)], ["run", "n"])
 
     return rows
 
@@ -127,7 +138,7 @@ def _signed_rows(length: int, percent: int, common: np.ndarray) -> Callable:
     """(doc_id, n, digest, leads, groups, extra, bitmap, parities) of every text.
 
     ``groups`` lists the early runs or parts of which a linked set must share
-    one; only the first of equal sets in a chunk ``leads`` and lists them.
+    one; only the first of equal sets in a batch ``leads`` and lists them.
     ``extra`` is how many runs share a bit of the bitmap with another; a parity
     tells whether an odd number of runs falls on the bit.
     """
@@ -136,7 +147,8 @@ def _signed_rows(length: int, percent: int, common: np.ndarray) -> Callable:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, to, words in word_chunks(batch.column("text"), lower=True):
+            seen = np.zeros(0, dtype=np.int64)
+            for at, to, words in word_chunks(batch.column("text"), lower=True, chunk_bytes=CHUNK_BYTES, most_texts=CHUNK_TEXTS):
                 texts, runs = _sets(words, length, common)
                 n_texts = to - at
                 first = np.searchsorted(texts, np.arange(n_texts + 1))
@@ -144,6 +156,8 @@ def _signed_rows(length: int, percent: int, common: np.ndarray) -> Callable:
                 digest = _digests(runs, first)
                 leads = np.zeros(n_texts, dtype=bool)
                 leads[np.unique(digest, return_index=True)[1]] = True
+                leads &= ~np.isin(digest, seen)
+                seen = np.concatenate([seen, digest[leads]])
                 early = np.where(leads & (n > 0) & (n <= longest), n - (percent * n + 99) // 100 + 1, 0)
                 listed = np.arange(len(runs)) - first[texts] < early[texts]
                 group_of, groups = texts[listed], runs[listed]
@@ -168,7 +182,7 @@ def _signed_rows(length: int, percent: int, common: np.ndarray) -> Callable:
 def _run_lists(length: int) -> Callable:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, to, words in word_chunks(batch.column("text"), lower=True):
+            for at, to, words in word_chunks(batch.column("text"), lower=True, chunk_bytes=CHUNK_BYTES):
                 texts, runs = _sets(words, length)
                 first = np.searchsorted(texts, np.arange(to - at + 1))
                 yield pa.RecordBatch.from_arrays([pa.array(_digests(runs, first)), _lists(runs, first)], ["digest", "runs"])

@@ -122,15 +122,15 @@ def split_words(data: np.ndarray, borders: np.ndarray, lower: bool = False, kind
 
 
 def word_chunks(texts: pa.Array, lower: bool = False, kinds: np.ndarray = WORDS,
-                chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int, Words]]:
-    """Yield ``(from, to, words)`` for runs of whole texts of about ``chunk_bytes`` each."""
+                chunk_bytes: int = CHUNK_BYTES, most_texts: int | None = None) -> Iterator[tuple[int, int, Words]]:
+    """Yield ``(from, to, words)`` for runs of whole texts of about ``chunk_bytes`` each, at most ``most_texts``."""
     if not len(texts):
         return
     data, borders = text_buffers(texts)
     at = 0
     while at < len(borders) - 1:
         to = int(np.searchsorted(borders, borders[at] + chunk_bytes, side="right")) - 1
-        to = min(max(to, at + 1), len(borders) - 1)
+        to = min(max(to, at + 1), len(borders) - 1, at + (most_texts or len(borders)))
         yield at, to, split_words(data, borders[at:to + 1], lower, kinds)
         at = to
 

@@ -4,10 +4,12 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -119,6 +121,29 @@ def test_texts_below_the_similarity_are_ruled_out_before_their_runs_are_compared
     assert sum(compared) == 0
 
 
+@pytest.mark.parametrize("rows_of", [
+    lambda: set_joins._common_rows(5), lambda: set_joins._signed_rows(5, 80, np.zeros(0, dtype=np.uint64)),
+    lambda: set_joins._run_lists(5)])
+@pytest.mark.parametrize("n_texts, n_words", [(10_000, 1), (4_000, 300)])
+def test_hashing_a_batch_of_texts_takes_little_memory(rows_of, n_texts, n_words):
+    texts = [" ".join(f"w{i * k % 9973}" for k in range(1, n_words + 1)) for i in range(n_texts)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(n_texts)), "text": texts})
+    tracemalloc.start()
+    try:
+        for _ in rows_of()(iter([batch])):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < 20_000_000
+    finally:
+        tracemalloc.stop()
+
+
+def test_one_of_equal_texts_in_a_batch_leads():
+    n = 3 * set_joins.CHUNK_TEXTS
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(n)), "text": [f"text {i % 7}" for i in range(n)]})
+    signed = set_joins._signed_rows(5, 80, np.zeros(0, dtype=np.uint64))(iter([batch]))
+    assert [i for rows in signed for i, leads in zip(*(rows.column(x).to_pylist() for x in ("doc_id", "leads"))) if leads] == list(range(7))
+
+
 def test_id_filter_keeps_all_wanted_rows(spark):
     rows = spark.range(20000).withColumnRenamed("id", "k")
     left = {r.k for r in id_filter.probably_among(rows, "k", rows.where("k % 100 = 0")).collect()}
